@@ -20,8 +20,8 @@ def iso_date(col: str) -> str:
 def ratio(num: str, den: str, digits: int, *, times: int = 1, scale: int = 0, as_decimal: bool = False) -> str:
     """times * num / den rounded half away from zero on the exact value; NULL on a zero denominator."""
     k = 10**scale
-    p = f"(({num}) * {times} * {k})::HUGEINT"
-    q = f"(({den}) * {k})::HUGEINT"
+    p = f"(CAST({num} AS DECIMAL(38,{scale})) * {times * k})::HUGEINT"
+    q = f"(CAST({den} AS DECIMAL(38,{scale})) * {k})::HUGEINT"
     mag = f"((2 * abs({p}) * {10**digits} + abs({q})) // (2 * abs({q})))"
     signed = f"(CASE WHEN ({p} < 0) <> ({q} < 0) THEN -{mag} ELSE {mag} END)"
     if as_decimal:
