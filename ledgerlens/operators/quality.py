@@ -151,14 +151,14 @@ def amount_fence(transactions: DataFrame, multiplier: float = IQR_MULTIPLIER) ->
     return q[0.75] + multiplier * (q[0.75] - q[0.25])
 
 
-def _row_checks(fence: float | None, start: _dt.date, end: _dt.date) -> dict[str, Column]:
+def _row_checks(fence: float | None, start: _dt.date, end: _dt.date) -> dict[str, dict[str, Column]]:
+    """Per issue: the aggregate columns it needs (count, and the value its example quotes)."""
     amount = F.col("transaction_amount")
     return {
-        "neg": F.count_if(amount < 0),
-        "neg_ex": F.min(F.when(amount < 0, amount)),
-        "zero": F.count_if(amount == 0),
-        "extreme": F.count_if(amount > F.lit(fence).cast("double")),
-        "bad_date": F.count_if(~in_window(strict_date("transaction_date"), start, end)),
+        "negative_amount": {"neg": F.count_if(amount < 0), "neg_ex": F.min(F.when(amount < 0, amount))},
+        "zero_amount": {"zero": F.count_if(amount == 0)},
+        "extreme_value_flag": {"extreme": F.count_if(amount > F.lit(fence).cast("double"))},
+        "invalid_date": {"bad_date": F.count_if(~in_window(strict_date("transaction_date"), start, end))},
     }
 
 
@@ -172,11 +172,18 @@ _ROW_REPORTS = {
 
 def row_level_checks(transactions: DataFrame, issues: list[str], fence: float | None = None,
                      start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END) -> DataFrame:
-    """Negative, zero and extreme amounts and invalid dates, all from one aggregate."""
+    """Negative, zero and extreme amounts and invalid dates; the chosen ones share one aggregate."""
     checks = _row_checks(fence, start, end)
-    agg = transactions.agg(*[c.alias(n) for n, c in checks.items()]).select(
-        "*", decimal_text("neg_ex", 2).alias("neg_ex2"), F.lit("0").alias("zero_ex"),
-        (decimal_text(F.lit(fence), 2) if fence is not None else F.lit(None).cast("string")).alias("fence_ex"))
+    cols = {name: c for issue in issues for name, c in checks[issue].items()}
+    examples = []
+    if "negative_amount" in issues:
+        examples.append(decimal_text("neg_ex", 2).alias("neg_ex2"))
+    if "zero_amount" in issues:
+        examples.append(F.lit("0").alias("zero_ex"))
+    if "extreme_value_flag" in issues:
+        fence_text = decimal_text(F.lit(fence), 2) if fence is not None else F.lit(None).cast("string")
+        examples.append(fence_text.alias("fence_ex"))
+    agg = transactions.agg(*[c.alias(n) for n, c in cols.items()]).select("*", *examples)
     return _report(agg, "transactions", [(c, issue, n, ex) for issue, (c, n, ex) in _ROW_REPORTS.items()
                                          if issue in issues])
 
