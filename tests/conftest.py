@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import os
-import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from compare import data_dir  # noqa: E402
+from compare import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -280,7 +280,7 @@ def test_no_anomalies_gives_an_empty_eight_column_table(spark):
     assert out.columns == anomalies.ANOMALY_COLUMNS and out.count() == 0
 
 
-def test_first_months_lead_the_reference_order(spark):
+def test_null_changes_sort_first_so_first_months_lead(spark):
     rows = []
     for c in range(15):
         for m, (e, r) in enumerate([(4, 2), (4, 1)]):
