@@ -1,22 +1,24 @@
 """Cleaning the raw extract into the clean layer.
 
 Every step is a DataFrame transformation. Keeping "the first copy" per key is
-an aggregate of ``min(struct(order keys..., values))``: Spark combines it
-map-side, so even a key delivered millions of times never gathers in one
-task, unlike a window over the key.
+``row_number() = 1`` over the key: Catalyst plans it as a partial group limit
+before the shuffle and a final one after it, so each map task sends at most
+one row per key and even a key delivered millions of times reaches its reduce
+task as a handful of rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import in_window, strict_date
 from ledgerlens.functions.numeric import money
 from ledgerlens.functions.text import is_allowed_category, normalise_category
 from ledgerlens.functions.vocab import UNKNOWN, WINDOW_END, WINDOW_START
+from ledgerlens.operators.joins import lookup
 from ledgerlens.sources.raw import ROW_ID
 from ledgerlens.sources.schemas import (
     CLEAN_CUSTOMER_COLUMNS,
@@ -37,15 +39,15 @@ def nulls_last(col: str) -> list[Column]:
 def first_per_key(df: DataFrame, key: str, order: list[Column], keep: list[str]) -> DataFrame:
     """One row per ``key``: the row whose ``order`` tuple is smallest.
 
-    Struct comparison puts NULL fields first; wrap a key with ``nulls_last``
-    to reverse that. Ties on ``order`` fall to the kept values themselves, so
-    the choice is deterministic.
+    Each order column sorts ascending with NULL first; wrap a column with
+    ``nulls_last`` to reverse that. Ties on ``order`` fall to the kept values
+    themselves, so the choice is deterministic. The key's 64-bit hash leads the
+    partition key: equal keys share it, and it gives the sort a prefix that
+    tells rows apart where ids share long common beginnings.
     """
-    ranked = F.struct(
-        F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)]).alias("order"),
-        F.struct(*[F.col(c) for c in keep]).alias("row"),
-    )
-    return df.groupBy(key).agg(F.min(ranked).alias("_first")).select("_first.row.*")
+    tie_break = [F.col(c) for c in keep if c != key]
+    w = Window.partitionBy(F.xxhash64(key), F.col(key)).orderBy(*order, *tie_break)
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).select(keep)
 
 
 # -- customers -----------------------------------------------------------------
@@ -106,15 +108,13 @@ def tag_transactions(
 
     The reason is the first failing rule, in order: invalid_date,
     invalid_amount, orphan_merchant, orphan_campaign. Adds the parsed
-    ``_date``. The campaign check joins only rows that carry a campaign, so
-    the many NULL campaign ids never meet in one join partition.
+    ``_date``. One pass: both key checks are lookups that scatter the many
+    NULL campaign ids instead of sending them to one join partition.
     """
     first = first_transaction_copies(transactions).withColumn("_date", strict_date("transaction_date"))
-    with_merchant = first.join(_key_set(merchants, "merchant_id", "_m_ok"), "merchant_id", "left")
-    no_campaign = with_merchant.where(F.col("campaign_id").isNull()).withColumn("_c_ok", F.lit(None).cast("boolean"))
-    with_campaign = (with_merchant.where(F.col("campaign_id").isNotNull())
-                     .join(_key_set(campaigns, "campaign_id", "_c_ok"), "campaign_id", "left"))
-    both = no_campaign.unionByName(with_campaign)
+    ids = ["transaction_id", ROW_ID] if ROW_ID in first.columns else ["transaction_id"]
+    with_merchant = lookup(first, _key_set(merchants, "merchant_id", "_m_ok"), "merchant_id", ids)
+    both = lookup(with_merchant, _key_set(campaigns, "campaign_id", "_c_ok"), "campaign_id", ids)
     amount = F.col("transaction_amount")
     reason = (
         F.when(~in_window(F.col("_date"), start, end), F.lit("invalid_date"))
@@ -128,14 +128,14 @@ def tag_transactions(
 def finish_transactions(accepted: DataFrame, customers_clean: DataFrame) -> DataFrame:
     """Backfill a missing city from the customer's home city, recompute campaign flags, type columns.
 
-    Only rows without a city meet the customer table, so the join carries a
-    small share of the fact rows.
+    Only rows without a city probe the customer table; the rest pass the join
+    with a NULL probe, scattered, so they match nothing and skew nothing.
     """
-    has_city = accepted.where(F.col("city").isNotNull())
     home = customers_clean.select("customer_id", F.col("city").alias("_home_city"))
-    no_city = (accepted.where(F.col("city").isNull()).join(home, "customer_id", "left")
-               .withColumn("city", F.coalesce("_home_city", F.lit(UNKNOWN))).drop("_home_city"))
-    rows = has_city.unionByName(no_city)
+    probe = F.when(F.col("city").isNull(), F.col("customer_id"))
+    ids = ["transaction_id", ROW_ID] if ROW_ID in accepted.columns else ["transaction_id"]
+    rows = (lookup(accepted, home, "customer_id", ids, fact_key=probe)
+            .withColumn("city", F.coalesce("city", "_home_city", F.lit(UNKNOWN))).drop("_home_city"))
     has_campaign = F.col("campaign_id").isNotNull()
     return rows.select(
         "transaction_id", "customer_id", "merchant_id", "campaign_id",

@@ -257,7 +257,7 @@ def rfm_profile(spark, raw_dir):
 
 def campaign_summary(spark, raw_dir):
     """Write the campaign summary and its five companion tables; return the summary."""
-    L = layer(spark, raw_dir)
+    L = layer(spark, raw_dir).persist_tables()
     target = out_dir(spark, raw_dir, "campaigns")
     write_table(_summary(L), f"{target}/campaign_summary")
     summary = spark.read.parquet(f"{target}/campaign_summary")
@@ -355,12 +355,12 @@ def recommendation_basis_counts(spark, raw_dir):
 def kpi_document(spark, raw_dir):
     """Write the metrics document as JSON with NULL fields kept; return it as read back."""
     path = out_dir(spark, raw_dir, "kpi")
-    pipeline.write_kpi_document(pipeline.build_kpi_document(layer(spark, raw_dir)), path)
+    pipeline.write_kpi_document(pipeline.build_kpi_document(layer(spark, raw_dir).persist_tables()), path)
     return pipeline.read_kpi_document(spark, path)
 
 
 def insight_summary(spark, raw_dir):
-    return metrics.insight_summary(pipeline.build_kpi_document(layer(spark, raw_dir)))
+    return metrics.insight_summary(pipeline.build_kpi_document(layer(spark, raw_dir).persist_tables()))
 
 
 def redemption_rate(spark, raw_dir):

@@ -101,15 +101,28 @@ class CleanLayer:
             "campaign_interactions": self.interactions,
         }
 
+    def adopt(self, tables: dict[str, DataFrame]) -> "CleanLayer":
+        """Use already written clean tables (clean-layer names) instead of recomputing them.
+
+        The segments are then derived from the adopted transactions.
+        """
+        names = {"customers": "customers", "merchants": "merchants", "campaigns": "campaigns",
+                 "transactions": "transactions", "campaign_interactions": "interactions"}
+        for table, attr in names.items():
+            if table in tables:
+                self.__dict__[attr] = tables[table]
+        self.__dict__.pop("rfm", None)
+        return self
+
     def persist_tables(self) -> "CleanLayer":
         """Materialise the clean tables and segments once, cutting their lineage.
 
-        Uses reliable checkpoints in the shared checkpoint folder, so a lost
+        Writes them as tables in the shared checkpoint folder, so a lost
         executor never forces the cleaning to rerun from the raw extract.
         """
         from ledgerlens.sources.storage import materialise
 
         for name in ("customers", "merchants", "campaigns", "transactions", "interactions"):
-            self.__dict__[name] = materialise(getattr(self, name))
-        self.__dict__["rfm"] = materialise(self.rfm)
+            self.__dict__[name] = materialise(getattr(self, name), f"clean-{name}")
+        self.__dict__["rfm"] = materialise(self.rfm, "clean-rfm")
         return self

@@ -211,7 +211,7 @@ def run_all(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet
         try:
             step()
             if name == "clean_transactions":
-                layer.persist_tables()
+                layer.adopt(state["clean"])
             statuses.append((i, name, "done"))
         except Exception:
             failed = True

@@ -1,8 +1,8 @@
 """Shared storage: the checkpoint folder and table sinks.
 
-Lineage is cut with ``DataFrame.checkpoint()`` into the folder the cluster
-names in ``spark.checkpoint.dir``; outputs are written with overwrite so a
-rerun replaces them.
+Lineage is cut by writing a table into the folder the cluster names in
+``spark.checkpoint.dir``; outputs are written with overwrite so a rerun
+replaces them.
 """
 
 from __future__ import annotations
@@ -31,10 +31,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialise(df: DataFrame, label: str = "table") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet under the shared checkpoint folder and reading it back.
+
+    Unlike an RDD checkpoint, the written table is columnar and compressed,
+    so later jobs read only the columns they use and push filters into the
+    scan; a lost executor never forces the upstream plan to rerun.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
