@@ -81,6 +81,20 @@ def segment_category_matrix(fact: DataFrame) -> DataFrame:
             .agg(F.sum("transaction_amount").cast(MONEY).alias("revenue")).orderBy("rfm_segment", "category"))
 
 
+def category_month_pivot(fact: DataFrame) -> DataFrame:
+    """Revenue per category (rows) and month (one column each), with a row total; a month without sales is 0.
+
+    Spark finds the distinct months itself; their number is bounded by the
+    calendar span of the data, not by its size.
+    """
+    wide = fact.groupBy("category").pivot("month").agg(F.sum("transaction_amount").cast(MONEY))
+    months = [c for c in wide.columns if c != "category"]
+    zero = F.lit(0).cast(MONEY)
+    filled = wide.select("category", *[F.coalesce(F.col(f"`{m}`"), zero).alias(m) for m in months])
+    total = sum((F.col(f"`{m}`") for m in months), zero) if months else zero
+    return filled.withColumn("total", total.cast(MONEY)).orderBy(F.col("category").asc_nulls_last())
+
+
 def spend_bins(fact: DataFrame, width: int = 500, column: str = "transaction_amount") -> DataFrame:
     """Counts in fixed-width bins; a bin is named by its lower edge."""
     b = (F.floor(F.col(column) / F.lit(width)) * F.lit(width)).cast("bigint")

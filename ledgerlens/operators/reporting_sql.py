@@ -182,3 +182,45 @@ SELECT t.transaction_id, t.campaign_id,
             WHEN c.discount_type IN ('Flat', 'Cashback') THEN CAST(c.discount_value AS DECIMAL(18,2))
        END::DECIMAL(18,2) AS discount_amount
 FROM clean_transactions t JOIN campaigns c USING (campaign_id)""")
+
+KPI_TOTALS_SQL = with_clean_layer(f"""
+SELECT sum(transaction_amount)::DECIMAL(18,2) AS total_revenue, count(*) AS total_transactions,
+       count(DISTINCT customer_id) AS active_customers,
+       {ratio('sum(transaction_amount)', 'count(*)', 2, scale=2, as_decimal=True)} AS avg_transaction_value
+FROM clean_transactions""")
+
+TOP_CATEGORY_SQL = with_clean_layer("""
+SELECT m.category AS top_category, sum(t.transaction_amount)::DECIMAL(18,2) AS top_category_revenue
+FROM clean_transactions t JOIN clean_merchants m USING (merchant_id)
+GROUP BY m.category ORDER BY top_category_revenue DESC, top_category LIMIT 1""")
+
+TOP_CAMPAIGN_SQL = with_clean_layer("""
+SELECT campaign_id, campaign_name, campaign_revenue AS revenue, redemption_rate
+FROM campaign_summary ORDER BY campaign_revenue DESC, campaign_id LIMIT 1""", SUMMARY_CTES)
+
+WEAKEST_CAMPAIGN_SQL = with_clean_layer("""
+SELECT w.campaign_id, w.campaign_name, w.redemption_rate
+FROM (SELECT 1 AS one) o LEFT JOIN (
+  SELECT campaign_id, campaign_name, redemption_rate FROM campaign_summary WHERE engaged >= 30
+  ORDER BY redemption_rate NULLS FIRST, campaign_id, campaign_name NULLS FIRST LIMIT 1) w ON true""", SUMMARY_CTES)
+
+DIM_CAMPAIGNS_SQL = "SELECT * FROM campaigns"
+
+MONTHLY_REVENUE_MART_SQL = with_clean_layer("""
+SELECT strftime(transaction_date, '%Y-%m') AS month, sum(transaction_amount)::DECIMAL(18,2) AS revenue,
+       count(*) AS transactions
+FROM clean_transactions GROUP BY 1""")
+
+CATEGORY_REVENUE_MART_SQL = with_clean_layer("""
+SELECT m.category, sum(t.transaction_amount)::DECIMAL(18,2) AS revenue, count(*) AS transactions
+FROM clean_transactions t JOIN clean_merchants m USING (merchant_id) GROUP BY m.category""")
+
+TOP_MERCHANT_NAMES_SQL = with_clean_layer("""
+SELECT merchant_name, sum(transaction_amount)::DECIMAL(18,2) AS revenue, count(*) AS transactions
+FROM fact GROUP BY merchant_name ORDER BY revenue DESC, merchant_name NULLS LAST LIMIT 10""", FACT_CTES)
+
+RFM_METRICS_SQL = with_clean_layer("""
+SELECT customer_id, max(transaction_date) AS last_transaction_date,
+       datediff('day', max(transaction_date), DATE '2026-07-31')::INTEGER AS recency_days,
+       count(transaction_id) AS frequency, sum(transaction_amount)::DECIMAL(18,2) AS monetary
+FROM clean_transactions GROUP BY customer_id""")

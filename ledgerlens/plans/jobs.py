@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
     anomalies,
@@ -26,6 +27,7 @@ from ledgerlens.operators import (
     rfm,
 )
 from ledgerlens.plans import pipeline
+from ledgerlens.plans import sql_views
 from ledgerlens.plans.layer import CleanLayer
 from ledgerlens.sources.raw import read_raw
 from ledgerlens.sources.storage import scratch_path, write_table
@@ -548,3 +550,57 @@ def upsert_customers(spark, raw_dir):
     customer_merge.merge_in_order(spark, path, raw.customers)
     customer_merge.merge_customers(spark, path, raw.customers)
     return customer_merge.read_dimension(spark, path)
+
+
+# -- building blocks published on their own ------------------------------------------------------
+
+def rfm_metrics(spark, raw_dir):
+    """Per active customer: last purchase date, recency in days, frequency and spend."""
+    m = rfm.rfm_metrics(layer(spark, raw_dir).transactions)
+    return m.select("customer_id", F.col("last_txn").alias("last_transaction_date"), "recency_days", "frequency",
+                    "monetary")
+
+
+def kpi_totals(spark, raw_dir):
+    return metrics.kpi_totals(layer(spark, raw_dir).transactions)
+
+
+def kpi_top_category(spark, raw_dir):
+    L = layer(spark, raw_dir)
+    return metrics.top_category(L.transactions, L.merchants)
+
+
+def kpi_top_campaign(spark, raw_dir):
+    return metrics.top_campaign(_summary(layer(spark, raw_dir))).select("top_campaign.*")
+
+
+def kpi_weakest_campaign(spark, raw_dir):
+    return metrics.weakest_campaign(_summary(layer(spark, raw_dir))).select("weakest_campaign.*")
+
+
+def dim_campaigns(spark, raw_dir):
+    return marts.dim_campaigns(layer(spark, raw_dir).campaigns)
+
+
+def monthly_revenue_mart(spark, raw_dir):
+    return marts.monthly_revenue_mart(layer(spark, raw_dir).transactions)
+
+
+def category_revenue_mart(spark, raw_dir):
+    L = layer(spark, raw_dir)
+    return marts.category_revenue_mart(L.transactions, L.merchants)
+
+
+def report_category_month_pivot(spark, raw_dir):
+    return reporting.category_month_pivot(_fact(layer(spark, raw_dir)))
+
+
+def report_top_merchant_names(spark, raw_dir):
+    return reporting.top_names(_fact(layer(spark, raw_dir)), "merchant_name", "transaction_amount",
+                               count_name="transactions")
+
+
+def sql_campaign_sales(spark, raw_dir):
+    """Campaign sales through Spark SQL over the clean layer registered as temporary views."""
+    sql_views.register_clean_views(layer(spark, raw_dir))
+    return spark.sql(sql_views.CAMPAIGN_SALES_SQL)

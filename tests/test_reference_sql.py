@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, data_dir
 from ledgerlens.operators import (
@@ -24,6 +25,8 @@ from ledgerlens.operators import (
     reporting as RP,
     reporting_sql as RPS,
 )
+from ledgerlens.operators import rfm
+from ledgerlens.plans import sql_views as SV
 from ledgerlens.plans.layer import CleanLayer
 
 ANOMALY_COLS = ["entity", "metric", "date", "current_value", "baseline", "pct_change", "severity"]
@@ -34,6 +37,11 @@ def _summary(L):
     return C.campaign_summary(L.campaigns, L.interactions, L.transactions)
 
 
+def _campaign_sales_through_views(L):
+    SV.register_clean_views(L)
+    return L.spark.sql(SV.CAMPAIGN_SALES_SQL)
+
+
 def _fact(L):
     return M.fact_transactions(L.transactions, L.customers, L.merchants, L.rfm)
 
@@ -133,6 +141,21 @@ CASES = {
                             RPS.ATTRIBUTE_CAMPAIGNS_SQL),
     "attribute_discounts": (lambda L: AT.attribute_discounts(L.transactions, L.campaigns),
                             RPS.ATTRIBUTE_DISCOUNTS_SQL),
+    "rfm_metrics": (lambda L: rfm.rfm_metrics(L.transactions).select(
+        "customer_id", F.col("last_txn").alias("last_transaction_date"), "recency_days", "frequency", "monetary"),
+        RPS.RFM_METRICS_SQL),
+    "kpi_totals": (lambda L: K.kpi_totals(L.transactions), RPS.KPI_TOTALS_SQL),
+    "kpi_top_category": (lambda L: K.top_category(L.transactions, L.merchants), RPS.TOP_CATEGORY_SQL),
+    "kpi_top_campaign": (lambda L: K.top_campaign(_summary(L)).select("top_campaign.*"), RPS.TOP_CAMPAIGN_SQL),
+    "kpi_weakest_campaign": (lambda L: K.weakest_campaign(_summary(L)).select("weakest_campaign.*"),
+                             RPS.WEAKEST_CAMPAIGN_SQL),
+    "dim_campaigns": (lambda L: M.dim_campaigns(L.campaigns), RPS.DIM_CAMPAIGNS_SQL),
+    "monthly_revenue_mart": (lambda L: M.monthly_revenue_mart(L.transactions), RPS.MONTHLY_REVENUE_MART_SQL),
+    "category_revenue_mart": (lambda L: M.category_revenue_mart(L.transactions, L.merchants),
+                              RPS.CATEGORY_REVENUE_MART_SQL),
+    "top_merchant_names": (lambda L: RP.top_names(_fact(L), "merchant_name", "transaction_amount",
+                                                  count_name="transactions"), RPS.TOP_MERCHANT_NAMES_SQL),
+    "sql_campaign_sales": (lambda L: _campaign_sales_through_views(L), SV.CAMPAIGN_SALES_REFERENCE_SQL),
 }
 
 
