@@ -79,7 +79,7 @@ def clean_stats(spark, raw_dir):
 def clean_transactions(spark, raw_dir):
     """Write all five clean tables and the counters; return the clean transactions as written."""
     target = out_dir(spark, raw_dir, "clean")
-    paths = pipeline.write_clean_layer(layer(spark, raw_dir), target)
+    paths = pipeline.write_clean_layer(layer(spark, raw_dir).persist_tagged(), target)
     return spark.read.parquet(paths["clean_transactions"])
 
 
@@ -88,7 +88,7 @@ def quarantine_transactions(spark, raw_dir):
 
 
 def load_clean_tables(spark, raw_dir):
-    return pipeline.load_clean_tables(layer(spark, raw_dir), out_dir(spark, raw_dir, "warehouse"))
+    return pipeline.load_clean_tables(layer(spark, raw_dir).persist_tables(), out_dir(spark, raw_dir, "warehouse"))
 
 
 # -- audit -------------------------------------------------------------------------------

@@ -114,6 +114,17 @@ class CleanLayer:
         self.__dict__.pop("rfm", None)
         return self
 
+    def persist_tagged(self) -> "CleanLayer":
+        """Write the tagged first copies once, before the clean transactions, quarantine and counters use them.
+
+        All three read the written table, so the dedup shuffle runs once.
+        """
+        from ledgerlens.sources.storage import materialise
+
+        if "transactions" not in self.__dict__:
+            self.__dict__["tagged_transactions"] = materialise(self.tagged_transactions, "tagged-transactions")
+        return self
+
     def persist_tables(self) -> "CleanLayer":
         """Materialise the clean tables and segments once, cutting their lineage.
 

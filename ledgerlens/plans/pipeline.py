@@ -161,7 +161,7 @@ def run_all(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet
                     _path(out_dir, "dq_reconciliation"))
 
     def clean():
-        write_clean_layer(layer, _path(out_dir, "clean"))
+        write_clean_layer(layer.persist_tagged(), _path(out_dir, "clean"))
         state["clean"] = read_clean_layer(spark, _path(out_dir, "clean"))
 
     def load():
