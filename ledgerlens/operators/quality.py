@@ -272,27 +272,40 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary-key, not-null and foreign-key violations of the clean layer; empty when loadable.
 
     Primary keys: NULL keys plus rows beyond the first per key. Foreign keys:
-    non-NULL values absent from the parent, found by anti joins.
+    non-NULL values absent from the parent. Each table is read once for its
+    key and not-null checks (one aggregate, unpivoted) and once for all its
+    foreign keys (values of every key column, pre-aggregated, then one anti
+    join against the parents' keys).
     """
-    rows = []
-    for table, key in PRIMARY_KEYS.items():
-        df = tables[table]
-        rows.append(df.agg((F.count(F.lit(1)) - F.countDistinct(key)).alias("v"))
-                    .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("constraint_type"),
-                            F.lit(key).alias("column"), F.col("v").cast("bigint").alias("violations")))
-    for table, cols in NOT_NULL.items():
-        agg = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            rows.append(agg.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("constraint_type"),
-                                   F.lit(c).alias("column"), F.col(c).cast("bigint").alias("violations")))
-    for child, col, parent, pkey in FOREIGN_KEYS:
-        values = (tables[child].select(F.col(col).alias("_k")).where(F.col("_k").isNotNull())
-                  .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
-        keys = tables[parent].select(F.col(pkey).alias("_k"))
-        missing = values.join(keys, "_k", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v"))
-        rows.append(missing.select(F.lit(child).alias("table_name"), F.lit("foreign_key").alias("constraint_type"),
-                                   F.lit(col).alias("column"), F.col("v").cast("bigint").alias("violations")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    parts = []
+    for table, df in tables.items():
+        checks = []
+        if table in PRIMARY_KEYS:
+            key = PRIMARY_KEYS[table]
+            checks.append(("primary_key", key, F.count(F.lit(1)) - F.countDistinct(key)))
+        checks += [("not_null", c, F.count_if(F.col(c).isNull())) for c in NOT_NULL.get(table, [])]
+        if not checks:
+            continue
+        agg = df.agg(*[expr.alias(f"_v{i}") for i, (_, _, expr) in enumerate(checks)])
+        stack = ", ".join(f"'{kind}', '{col}', cast(_v{i} as bigint)" for i, (kind, col, _) in enumerate(checks))
+        parts.append(agg.selectExpr(f"'{table}' as table_name",
+                                    f"stack({len(checks)}, {stack}) as (constraint_type, column, violations)"))
+    parents = sorted({(parent, pkey) for _, _, parent, pkey in FOREIGN_KEYS})
+    parent_keys = None
+    for parent, pkey in parents:
+        k = tables[parent].select(F.lit(parent).alias("_p"), F.col(pkey).alias("_k"))
+        parent_keys = k if parent_keys is None else parent_keys.unionByName(k)
+    for child in sorted({c for c, _, _, _ in FOREIGN_KEYS}):
+        fks = [(col, parent) for c, col, parent, _ in FOREIGN_KEYS if c == child]
+        refs = F.array(*[F.struct(F.lit(col).alias("_c"), F.lit(parent).alias("_p"), F.col(col).alias("_k"))
+                         for col, parent in fks])
+        values = (tables[child].select(F.explode(refs).alias("_r")).select("_r.*").where(F.col("_k").isNotNull())
+                  .groupBy("_c", "_p", "_k").agg(F.count(F.lit(1)).alias("_n")))
+        missing = (values.join(parent_keys, ["_p", "_k"], "left_anti").groupBy("_c")
+                   .agg(F.sum("_n").cast("bigint").alias("violations")))
+        parts.append(missing.select(F.lit(child).alias("table_name"), F.lit("foreign_key").alias("constraint_type"),
+                                    F.col("_c").alias("column"), "violations"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out.where(F.col("violations") > 0).orderBy("table_name", "constraint_type", "column")
