@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -22,7 +23,21 @@ from pyspark.sql import functions as F
 #: How the vocabulary's texts were split into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+#: Bytes from which on a word's pairs are kept in a heap.
+LONG_WORD = 100
+_UNRANKED = 1 << 40
+
+
+_words = regex.compile(WORD_PATTERN).findall
+#: The same split for texts in which digits are the only numbers and \\w has no other surprises.
+_plain_words = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
+_not_plain = re.compile(r"[^\t\n\r -~¡-ɏ]|[²³¹¼½¾]").search
+
+
+def split_words(text: str) -> list[str]:
+    """Split a text by WORD_PATTERN; Latin texts take a faster engine that lacks its character classes."""
+    return _words(text) if _not_plain(text) else _plain_words(text)
 
 
 class BytePairEncoder(dict):
@@ -33,18 +48,37 @@ class BytePairEncoder(dict):
         pairs = (line.split() for line in rank_lines.splitlines() if line)
         self.ranks = {base64.b64decode(piece): int(rank) for piece, rank in pairs}
         self.pieces = {rank: piece for piece, rank in self.ranks.items()}
-        self.words = regex.compile(WORD_PATTERN).findall
+        self.id_bytes = {piece: rank.to_bytes(4, "little") for piece, rank in self.ranks.items()}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.merge(word.encode()), "<u4").tobytes()
+        ids = self[word] = b"".join(map(self.id_bytes.__getitem__, self.merge(word.encode())))
         return ids
 
-    def merge(self, word: bytes) -> list[int]:
-        """Ids of one word, in n log n steps however long it is."""
+    def merge(self, word: bytes) -> list[bytes]:
+        """The pieces of one word."""
         if word in self.ranks:
-            return [self.ranks[word]]
+            return [word]
+        return self._merge_long(word) if len(word) > LONG_WORD else self._merge_short(word)
+
+    def _merge_short(self, word: bytes) -> list[bytes]:
+        """Search all pairs before each merge: fastest on the few pieces of an ordinary word."""
+        rank = self.ranks.get
+        pieces = [word[i:i + 1] for i in range(len(word))]
+        pairs = [rank(word[i:i + 2], _UNRANKED) for i in range(len(word) - 1)]
+        while pairs and (least := min(pairs)) != _UNRANKED:
+            i = pairs.index(least)
+            pieces[i:i + 2] = [both] = [pieces[i] + pieces[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank(pieces[i - 1] + both, _UNRANKED)
+            if i < len(pairs):
+                pairs[i] = rank(both + pieces[i + 1], _UNRANKED)
+        return pieces
+
+    def _merge_long(self, word: bytes) -> list[bytes]:
+        """Keep the pairs in a heap: n log n steps however long the word is."""
         pieces = [word[i:i + 1] for i in range(len(word))]
         after = list(range(1, len(word) + 1))
         before = list(range(-1, len(word) - 1))
@@ -64,11 +98,11 @@ class BytePairEncoder(dict):
                     heappush(queue, (ranks[right], i, right))
             if (h := before[i]) >= 0 and (left := pieces[h] + both) in ranks:
                 heappush(queue, (ranks[left], h, left))
-        return [ranks[piece] for piece in pieces if piece]
+        return [piece for piece in pieces if piece]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for a null text."""
-        return b"".join(map(self.__getitem__, self.words(text or "")))
+        return b"".join(map(self.__getitem__, split_words(text or "")))
 
     def decode(self, ids: bytes | None) -> bytes:
         """The text's bytes back from its ids."""
