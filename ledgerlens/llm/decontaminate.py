@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.hashing import BASE, PUNCTUATION, mix, word_hashes
+from ledgerlens.llm.hashing import BASE, PUNCTUATION, word_hashes
 
 #: Words that count (1) and words that may differ (0); spans of ten words, six of them compared.
 MASKS = ("1101001011", "1110010101", "1011000111", "1111110000")
@@ -27,6 +27,8 @@ OVERLAP_WORDS, AGREEMENT = 13, 0.8
 INDEX_CHARS = 16_000_000
 #: Seed hits laid over each other at once.
 HITS_AT_ONCE = 1_000_000
+#: A seed's top 20 bits tell at once that most seeds are in no item.
+_TOP = np.uint64(44)
 
 
 class Overlap(NamedTuple):
@@ -48,7 +50,7 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     for k, kept in enumerate(mask):
         if kept == "1":
             total = total * np.uint64(BASE) + words[k:k + len(total)]
-    return mix(total)
+    return total
 
 
 class SeedIndex:
@@ -65,22 +67,25 @@ class SeedIndex:
             item = np.repeat(np.arange(len(items)), sizes)
             place = np.concatenate([*(np.arange(n) for n in sizes), np.zeros(0, int)]).astype(int)
             order = np.argsort(every, kind="stable")
-            self.seeds.append((every[order], item[order], place[order]))
+            maybe = np.zeros(1 << 20, bool)
+            maybe[every >> _TOP] = True
+            self.seeds.append((maybe, every[order], item[order], place[order]))
 
     def _shifts(self, words: np.ndarray) -> set[tuple[int, int]]:
         """Items and the shifts of text against item at which a seed agrees."""
         found: set[tuple[int, int]] = set()
-        for mask, (hashes, item, place) in zip(MASKS, self.seeds, strict=True):
+        for mask, (maybe, hashes, item, place) in zip(MASKS, self.seeds, strict=True):
             seeds = _seeds(words, mask)
-            first, last = np.searchsorted(hashes, seeds), np.searchsorted(hashes, seeds, "right")
-            at = np.flatnonzero(last > first)
+            at = np.flatnonzero(maybe[seeds >> _TOP])
+            first, last = np.searchsorted(hashes, seeds[at]), np.searchsorted(hashes, seeds[at], "right")
+            counts = last - first
             while len(at):
-                ends = np.cumsum((last - first)[at])
-                now, at = np.split(at, [max(1, np.searchsorted(ends, HITS_AT_ONCE))])
-                counts = (last - first)[now]
-                entry = np.repeat(first[now] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                pairs = np.stack([item[entry], np.repeat(now, counts) - place[entry]], 1)
-                found.update(map(tuple, np.unique(pairs, axis=0).tolist()))
+                n = max(1, np.searchsorted(np.cumsum(counts), HITS_AT_ONCE))
+                ends = np.cumsum(counts[:n])
+                entry = np.repeat(first[:n] - ends + counts[:n], counts[:n]) + np.arange(ends[-1])
+                pairs = np.stack([item[entry], np.repeat(at[:n], counts[:n]) - place[entry]], 1)
+                at, first, counts = at[n:], first[n:], counts[n:]
+                found.update(map(tuple, pairs.tolist()))
         return found
 
     def overlaps(self, text: str | None) -> list[Overlap]:
