@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,13 @@ BINS = BANDS * BAND_BINS
 HUBS = 8
 
 
+@lru_cache(maxsize=256)
+def _donors(tries: int) -> np.ndarray:
+    """Which bins each bin tries to borrow from, 32 at a time."""
+    attempts = np.arange(BINS) + BINS * (tries + np.arange(1, 33)[:, None])
+    return (mix(attempts.astype(np.uint64)) % np.uint64(BINS)).astype(np.int16)
+
+
 def densified_minima(shingles: np.ndarray) -> np.ndarray:
     """The least hash in each bin; an empty bin takes that of the first full one among its own random tries."""
     bins = (shingles >> np.uint64(55)).astype(np.int64)
@@ -37,7 +45,7 @@ def densified_minima(shingles: np.ndarray) -> np.ndarray:
     is_full[full] = True
     empty, tries = np.flatnonzero(~is_full), 0
     while len(empty):
-        donors = (mix((empty + BINS * (tries + np.arange(1, 33)[:, None])).astype(np.uint64)) % np.uint64(BINS)).astype(int)
+        donors = _donors(tries)[:, empty]
         hits = is_full[donors]
         done = hits.any(0)
         minima[empty[done]] = minima[donors[hits.argmax(0), np.arange(len(empty))][done]]
