@@ -189,15 +189,17 @@ def repeated_spans(documents: DataFrame, size: int = 400, sorted_together: int =
                 cuts.insert(0, "document", document)
                 yield cuts
 
-    every = documents.select("document", "text").mapInPandas(
-        cut, "document long, first long, last long, place long, anchor long, cut long")
-    alike = Window.partitionBy("anchor", "cut")
-    counted = materialise(
-        every.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1")
-        .withColumn("copies", F.count("*").over(alike))
-        .withColumn("copy", F.row_number().over(alike.orderBy("document", "first"))), "anchored-cuts")
+    every = materialise(documents.select("document", "text").mapInPandas(
+        cut, "document long, first long, last long, place long, anchor long, cut long"), "anchored-cuts")
+    # Counts are summed before the shuffle, so a cut or an anchor that is everywhere is a few rows to each task.
+    alike = every.groupBy("anchor", "cut").agg(
+        F.count("*").alias("copies"), F.min(F.struct("document", "first", "last", "place")).alias("one"))
+    alike = materialise(alike, "cuts-alike")
+    several = alike.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    whole = (every.join(alike.where("copies > 1").select("anchor", "cut"), ["anchor", "cut"], "left_semi")
+             .select("document", "first", "last"))
     # One of each cut stands for its copies; anchors whose cuts are all alike are settled.
-    places = counted.where("times > copies and copy = 1").groupBy("document").agg(
+    places = alike.join(several, "anchor", "left_semi").select("anchor", "copies", "one.*").groupBy("document").agg(
         F.collect_list(F.struct("anchor", "first", "last", "place", "copies")).alias("cuts"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,7 +218,7 @@ def repeated_spans(documents: DataFrame, size: int = 400, sorted_together: int =
                            "frequent-anchors").select("anchor")
     sorted_cuts = (cuts.join(frequent, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
                    .mapInPandas(lambda batches: _sort_cuts(batches, size), "document long, first long, last long"))
-    return (counted.where("copies > 1").select("document", "first", "last").union(sorted_cuts)
+    return (whole.union(sorted_cuts)
             .union(_stretches(cuts.join(frequent, "anchor", "left_semi"), size)))
 
 
