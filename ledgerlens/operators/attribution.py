@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import strict_date
 from ledgerlens.functions.numeric import MONEY, rounded_ratio
-from ledgerlens.functions.vocab import WINDOW_END, WINDOW_START
-
-# Above this many (category, day) rows the lookup is joined without a broadcast hint.
-BROADCAST_LOOKUP_ROWS = 2_000_000
+from ledgerlens.functions.vocab import CATEGORIES, WINDOW_END, WINDOW_START
 
 
 def first_live_campaign(campaigns: DataFrame, start: _dt.date = WINDOW_START,
@@ -21,13 +18,13 @@ def first_live_campaign(campaigns: DataFrame, start: _dt.date = WINDOW_START,
 
     A campaign is live on the days from its start to its end date, both
     valid and inclusive; a missing or invalid bound, or an end before the
-    start, makes it never live. The result has at most one row per category
-    and day, whatever the number of campaigns.
+    start, makes it never live. Only the vocabulary's categories count, so the
+    result has at most nine rows per day, whatever the number of campaigns.
     """
     s, e = strict_date("start_date"), strict_date("end_date")
     valid = campaigns.select("campaign_id", "campaign_category", s.alias("s"), e.alias("e")).where(
         F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") >= F.col("s"))
-        & F.col("campaign_category").isNotNull())
+        & F.col("campaign_category").isin(*CATEGORIES))
     lo = F.greatest(F.col("s"), F.lit(start))
     hi = F.least(F.col("e"), F.lit(end))
     days = valid.where(lo <= hi).select("campaign_id", F.col("campaign_category").alias("category"),
@@ -39,14 +36,10 @@ def attribute_campaigns(transactions: DataFrame, merchants: DataFrame, campaigns
                         start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END) -> DataFrame:
     """Give each transaction without a campaign the smallest live campaign of its merchant's category.
 
-    Only unattributed rows meet the (category, day) lookup, which is broadcast
-    when its row count is within ``BROADCAST_LOOKUP_ROWS``; the sponsor
-    merchant plays no part.
+    Only unattributed rows meet the (category, day) lookup, a few thousand rows
+    for a year and so always broadcast; the sponsor merchant plays no part.
     """
-    lookup = first_live_campaign(campaigns, start, end)
-    size = lookup.count()
-    if size <= BROADCAST_LOOKUP_ROWS:
-        lookup = F.broadcast(lookup)
+    lookup = F.broadcast(first_live_campaign(campaigns, start, end))
     with_cat = transactions.select("transaction_id", "merchant_id", "campaign_id", "transaction_date").join(
         merchants.select("merchant_id", "category"), "merchant_id", "left")
     known = with_cat.where(F.col("campaign_id").isNotNull()).select(

@@ -28,6 +28,8 @@ from ledgerlens.sources.schemas import (
 )
 
 REASON = "reject_reason"
+# One marketplace may take a tenth of all sales; its rows go to so many partitions.
+HOT_MERCHANT_COPIES = 8
 FUNNEL = ("impression", "click", "engaged", "redeemed")
 
 
@@ -113,7 +115,8 @@ def tag_transactions(
     """
     first = first_transaction_copies(transactions).withColumn("_date", strict_date("transaction_date"))
     ids = ["transaction_id", ROW_ID] if ROW_ID in first.columns else ["transaction_id"]
-    with_merchant = lookup(first, _key_set(merchants, "merchant_id", "_m_ok"), "merchant_id", ids)
+    with_merchant = lookup(first, _key_set(merchants, "merchant_id", "_m_ok"), "merchant_id", ids,
+                           copies=HOT_MERCHANT_COPIES)
     both = lookup(with_merchant, _key_set(campaigns, "campaign_id", "_c_ok"), "campaign_id", ids)
     amount = F.col("transaction_amount")
     reason = (

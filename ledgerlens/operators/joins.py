@@ -1,12 +1,9 @@
-"""Left lookups from a fact table whose join key is often NULL.
-
-A NULL key never matches, but a shuffle join still sends every NULL-key row
-to the one partition that NULL hashes to; when most facts carry no campaign,
-that partition holds most of the table. ``lookup`` joins on the key plus a
-spread column: fact rows with a NULL key get one of ``SPREAD_BUCKETS`` values
-hashed from their own columns, lookup rows get 0, so NULL-key rows scatter
-evenly and still match nothing. When the lookup is small the optimizer
-broadcasts it and the spread column costs nothing.
+"""Left lookups from a fact table whose join key is often NULL, or one value on many rows.
+
+A NULL key never matches, but a shuffle join still sends every NULL-key row to the one partition that
+NULL hashes to. ``lookup`` gives such rows one of ``SPREAD_BUCKETS`` keys that no table holds, so they
+scatter evenly and still match nothing. A key that a large share of all rows carries is dealt over
+``copies`` buckets, each of which has its own copy of the lookup table.
 """
 
 from __future__ import annotations
@@ -14,27 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPREAD = "_spread"
 # Buckets that rows with a NULL join key are scattered over in a shuffle join.
 SPREAD_BUCKETS = 4096
 
 
-def spread_for_null(key: Column, spread_by: list[str]) -> Column:
-    """0 for a non-NULL key; for a NULL key, a bucket hashed from ``spread_by``."""
-    return F.when(key.isNull(), F.pmod(F.xxhash64(*spread_by), F.lit(SPREAD_BUCKETS))).otherwise(F.lit(0))
+def scattered(key: Column, spread_by: list[str]) -> Column:
+    """The key as text; for a NULL key, one of many texts that begin with a control character, as no id does."""
+    bucket = F.pmod(F.xxhash64(*spread_by), F.lit(SPREAD_BUCKETS)).cast("string")
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\x01"), bucket))
 
 
 def lookup(fact: DataFrame, table: DataFrame, key: str, spread_by: list[str],
-           fact_key: Column | None = None) -> DataFrame:
+           fact_key: Column | None = None, copies: int = 1) -> DataFrame:
     """Left join ``fact`` to ``table`` on ``key``, keeping every fact row once.
 
     ``table`` must hold at most one row per non-NULL ``key``. ``fact_key``,
     when given, replaces the fact's own key column for the match (NULL where a
     row needs no lookup). ``spread_by`` names fact columns that tell rows
-    apart, used only to scatter the NULL keys.
+    apart, used only to scatter rows. ``copies`` is how many partitions the rows
+    of one key may go to.
     """
     probe = fact_key if fact_key is not None else F.col(key)
-    marked = fact.withColumns({"_probe": probe, SPREAD: spread_for_null(probe, spread_by)})
-    right = (table.where(F.col(key).isNotNull()).withColumnRenamed(key, "_probe")
-             .withColumn(SPREAD, F.lit(0)))
-    return marked.join(right, ["_probe", SPREAD], "left").drop("_probe", SPREAD)
+    marked = fact.withColumn("_probe", scattered(probe, spread_by))
+    right = table.where(F.col(key).isNotNull()).withColumn("_probe", F.col(key).cast("string")).drop(key)
+    on = ["_probe"]
+    if copies > 1:
+        marked = marked.withColumn("_copy", F.pmod(F.xxhash64(*spread_by), F.lit(copies)).cast("int"))
+        right = right.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        on.append("_copy")
+    return marked.join(right, on, "left").drop(*on)

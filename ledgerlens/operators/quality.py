@@ -16,6 +16,8 @@ from ledgerlens.functions.dates import in_window, strict_date
 from ledgerlens.functions.numeric import decimal_text
 from ledgerlens.functions.text import is_allowed_category
 from ledgerlens.functions.vocab import IQR_MULTIPLIER, WINDOW_END, WINDOW_START
+from ledgerlens.operators.cleaning import HOT_MERCHANT_COPIES
+from ledgerlens.operators.joins import lookup
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.sources.raw import drop_row_id
 
@@ -111,7 +113,7 @@ def duplicate_rows(transactions: DataFrame) -> DataFrame:
 
 def _flagged_keys(transactions: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     keys = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
-    return transactions.join(keys, key, "left")
+    return lookup(transactions, keys, key, ["ingested_at", key], copies=HOT_MERCHANT_COPIES)
 
 
 def orphan_merchants(transactions: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -2,98 +2,62 @@
 
 Spark's exact ``percentile`` merges every distinct value in a single task.
 Here the order statistics are found by selection instead: an approximate
-quantile sketch brackets the wanted rank, exact counts confirm the bracket,
-and the search narrows until the window holds at most ``max_window`` rows,
-whose distinct values are then counted and accumulated in one bounded task.
-Only scalars ever reach the driver.
+quantile sketch proposes values around the wanted rank, exact counts tell
+which of them has it or lies next to it, and the search goes on between them.
+Each round leaves out at least the proposed values, so it always ends; only
+scalars ever reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-V = "_v"
-
-
-def _bounds(lo: tuple[float, bool] | None, hi: tuple[float, bool] | None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & ((F.col(V) >= lo[0]) if lo[1] else (F.col(V) > lo[0]))
-    if hi is not None:
-        cond = cond & ((F.col(V) <= hi[0]) if hi[1] else (F.col(V) < hi[0]))
-    return cond
+from ledgerlens.sources.storage import materialise
 
-
-def _exact_in_window(window: DataFrame, ranks: list[int]) -> list[float]:
-    """Order statistics (1-based ranks) of a window of bounded size."""
-    counts = window.groupBy(V).agg(F.count(F.lit(1)).alias("_n"))
-    cum = counts.withColumn("_cum", F.sum("_n").over(
-        Window.orderBy(V).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    row = cum.agg(*[F.min(F.when(F.col("_cum") >= r, F.col(V))).alias(f"r{i}") for i, r in enumerate(ranks)]).first()
-    return [row[f"r{i}"] for i in range(len(ranks))]
+V = "_v"
 
 
-def order_statistics(values: DataFrame, ranks: list[int], n: int, accuracy: int = 10000,
-                     max_window: int = 1_000_000, max_rounds: int = 12) -> dict[int, float]:
-    """The values of the given 1-based ranks among the ``n`` rows of column ``_v``."""
-    if n <= max_window:
-        return dict(zip(ranks, _exact_in_window(values, ranks)))
-    out: dict[int, float] = {}
-    for j in ranks:
-        lo = hi = None
-        below, width = 0, n
-        for _ in range(max_rounds):
-            win = values.where(_bounds(lo, hi))
-            if width <= max_window:
-                out[j] = _exact_in_window(win, [j - below])[0]
-                break
-            rel = (j - below) / width
-            margin = 3.0 / accuracy
-            a, b = win.agg(F.percentile_approx(V, [max(0.0, rel - margin), min(1.0, rel + margin)], accuracy)).first()[0]
-            c = win.agg(F.count_if(F.col(V) < a), F.count_if(F.col(V) <= a),
-                        F.count_if(F.col(V) < b), F.count_if(F.col(V) <= b)).first()
-            lt_a, le_a, lt_b, le_b = (below + x for x in c)
-            if lt_a < j <= le_a:
-                out[j] = a
-                break
-            if lt_b < j <= le_b:
-                out[j] = b
-                break
-            end = below + width
-            if le_a < j <= lt_b:
-                lo, hi, below, width = (a, False), (b, False), le_a, lt_b - le_a
-            elif j <= lt_a:
-                hi, width = (a, False), lt_a - below
+def order_statistic(values: DataFrame, rank: int, n: int, accuracy: int = 10000) -> float:
+    """The value of the given 1-based rank among the ``n`` rows of column ``_v``."""
+    inside, below, width = F.lit(True), 0, n
+    while True:
+        share, margin = (rank - below) / width, 3.0 / accuracy
+        probs = [max(0.0, share - margin), share, min(1.0, share + margin)]
+        window = values.where(inside)
+        proposed = sorted(set(window.agg(F.percentile_approx(V, probs, accuracy)).first()[0]))
+        counts = window.agg(*[c for v in proposed for c in (F.count_if(F.col(V) < v), F.count_if(F.col(V) <= v))]).first()
+        first, last = below, below + width
+        for i, value in enumerate(proposed):
+            less, upto = below + counts[2 * i], below + counts[2 * i + 1]
+            if less < rank <= upto:
+                return value
+            if upto < rank:
+                first, inside = upto, inside & (F.col(V) > value)
             else:
-                lo, below, width = (b, False), le_b, end - le_b
-        else:
-            out[j] = _exact_in_window(values.where(_bounds(lo, hi)), [j - below])[0]
-    return out
+                last, inside = less, inside & (F.col(V) < value)
+                break
+        below, width = first, last - first
 
 
-def exact_quantiles(df: DataFrame, col: Column | str, probs: list[float], **kw) -> dict[float, float | None]:
+def exact_quantiles(df: DataFrame, col: Column | str, probs: list[float],
+                    accuracy: int = 10000) -> dict[float, float | None]:
     """Quantiles at ``probs`` with linear interpolation at position 1 + p(n - 1) among the non-null values.
 
-    Runs a few small jobs and returns plain floats, like ``approxQuantile``.
+    Runs a few small jobs and returns plain floats, like ``approxQuantile``. NaN counts as missing.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    values = df.select(c.cast("double").alias(V)).where(F.col(V).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = values.count()
-        if n == 0:
-            return {p: None for p in probs}
-        positions = {p: 1 + p * (n - 1) for p in probs}
-        ranks = sorted({r for pos in positions.values() for r in (math.floor(pos), min(n, math.floor(pos) + 1))})
-        stats = order_statistics(values, ranks, n, **kw)
-        out = {}
-        for p, pos in positions.items():
-            k = math.floor(pos)
-            lo_v, hi_v = stats[k], stats[min(n, k + 1)]
-            out[p] = lo_v + (hi_v - lo_v) * (pos - k)
-        return out
-    finally:
-        values.unpersist()
+    c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    values = materialise(df.select(c.alias(V)).where(F.col(V).isNotNull() & ~F.isnan(V)), "quantile-values")
+    n = values.count()
+    if n == 0:
+        return {p: None for p in probs}
+    positions = {p: 1 + p * (n - 1) for p in probs}
+    ranks = {r for pos in positions.values() for r in (math.floor(pos), min(n, math.floor(pos) + 1))}
+    stats = {r: order_statistic(values, r, n, accuracy) for r in sorted(ranks)}
+    out = {}
+    for p, pos in positions.items():
+        k = math.floor(pos)
+        out[p] = stats[k] + (stats[min(n, k + 1)] - stats[k]) * (pos - k)
+    return out

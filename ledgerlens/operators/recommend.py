@@ -58,15 +58,12 @@ def from_history(transactions: DataFrame, merchants: DataFrame, pairs: DataFrame
                           F.lit(1).alias("_engaged"))
     joined = chosen.join(marked, ["customer_id", "recommended_category"], "left")
     engaged = F.coalesce("_engaged", F.lit(0)).cast("int")
-    base = F.when(
-        F.col("basis") == "recent_activity",
-        F.format_string(f"%s was the most frequent category in the last {recent_days} days (%d of %d recent transactions).",
-                        "recommended_category", "_count", "_of"),
-    ).otherwise(F.format_string(
-        f"No transactions in the last {recent_days} days; %s is the most frequent category overall (%d of %d transactions).",
-        "recommended_category", "_count", "_of"))
-    reason = F.when(engaged == 1, F.concat(base, F.lit(" The customer has engaged with a campaign in this category before."))
-                    ).otherwise(base)
+    lately = F.format_string(f"%s leads the purchases of the past {recent_days} days with %d of %d.",
+                             "recommended_category", "_count", "_of")
+    always = F.format_string(f"Nothing bought for {recent_days} days; before that %s led with %d of %d purchases.",
+                             "recommended_category", "_count", "_of")
+    responded = F.when(engaged == 1, F.lit(" One of its campaigns drew a response.")).otherwise("")
+    reason = F.concat(F.when(F.col("basis") == "recent_activity", lately).otherwise(always), responded)
     return joined.select("customer_id", "recommended_category", "basis", reason.alias("reason"), "recent_txns",
                          engaged.alias("engaged_in_category"))
 
@@ -90,7 +87,7 @@ def cold_start(customers: DataFrame, transactions: DataFrame, merchants: DataFra
     cold = customers.select("customer_id").join(transactions.select("customer_id"), "customer_id", "left_anti")
     return cold.select(
         "customer_id", category.alias("recommended_category"), F.lit("cold_start").alias("basis"),
-        F.format_string("No transactions yet; %s is the most popular category across all customers.",
+        F.format_string("A first purchase is still to come; most customers buy %s.",
                         category).alias("reason"),
         F.lit(0).cast("bigint").alias("recent_txns"), F.lit(0).alias("engaged_in_category"))
 

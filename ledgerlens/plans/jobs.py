@@ -30,7 +30,7 @@ from ledgerlens.plans import pipeline
 from ledgerlens.plans import sql_views
 from ledgerlens.plans.layer import CleanLayer
 from ledgerlens.sources.raw import read_raw
-from ledgerlens.sources.storage import scratch_path, write_table
+from ledgerlens.sources.storage import shared_dir, write_table
 from ledgerlens.streaming import customers as customer_merge
 from ledgerlens.streaming import funnel as funnel_stream
 from ledgerlens.streaming import transactions as txn_stream
@@ -41,9 +41,9 @@ def layer(spark: SparkSession, raw_dir: str) -> CleanLayer:
 
 
 def out_dir(spark: SparkSession, raw_dir: str, label: str) -> str:
-    """A fresh output folder for one run of a writing job."""
+    """The output folder of a writing job over one extract: the same for every run, so a rerun replaces or resumes."""
     tag = hashlib.sha1(raw_dir.encode()).hexdigest()[:10]
-    return scratch_path(spark, f"ledgerlens-{label}-{tag}")
+    return f"{shared_dir(spark)}/ledgerlens-{label}-{tag}"
 
 
 def _summary(L: CleanLayer) -> DataFrame:

@@ -6,6 +6,9 @@ failure rebuilds the same outputs from the raw tables.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,8 @@ from ledgerlens.plans.layer import CleanLayer
 from ledgerlens.sources.raw import read_raw
 from ledgerlens.sources.storage import write_table
 
+log = logging.getLogger(__name__)
+
 CLEAN_NAMES = {
     "customers": "clean_customers",
     "merchants": "clean_merchants",
@@ -45,9 +50,11 @@ def read_clean_layer(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
 
 
 def load_clean_tables(layer: CleanLayer, out_dir: str) -> DataFrame:
-    """Check the clean layer, then write all five typed tables, or none when anything is violated.
+    """Check the clean layer, then load all five typed tables, or none when anything is violated or fails.
 
-    Transactions are partitioned by month. Returns one status row per table.
+    The tables go to a new folder each time, and only when all are written does ``current_load`` name it;
+    until then ``read_loaded_tables`` gives the last whole load. Transactions are partitioned by month.
+    Returns one status row per table.
     """
     spark = layer.spark
     tables = dict(layer.tables())
@@ -59,15 +66,24 @@ def load_clean_tables(layer: CleanLayer, out_dir: str) -> DataFrame:
     status = "loaded" if total == 0 else "rejected"
     counts = {name: df.count() for name, df in tables.items()}
     if total == 0:
+        load = f"load-{uuid.uuid4().hex}"
         for name, df in tables.items():
+            path = _path(_path(out_dir, load), name)
             if name == "transactions":
-                write_table(df.withColumn("month", month_key("transaction_date")), _path(out_dir, name), ["month"])
+                write_table(df.withColumn("month", month_key("transaction_date")), path, ["month"])
             else:
-                write_table(df, _path(out_dir, name))
+                write_table(df, path)
+        write_table(spark.createDataFrame([(load,)], "load string"), _path(out_dir, "current_load"))
     rows = [(name, counts[name], int(per_table.get(name, 0)), status) for name in tables]
     return spark.createDataFrame(rows, "table_name string, input_rows bigint, violations bigint, status string")
 
 
+def read_loaded_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The five typed tables of the last load that finished."""
+    load = spark.read.parquet(_path(out_dir, "current_load")).first()["load"]
+    return {name: spark.read.parquet(_path(_path(out_dir, load), name)) for name in CLEAN_NAMES}
+
+
 KPI_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("total_revenue", T.DecimalType(18, 2)),
     T.StructField("total_transactions", T.LongType()),
@@ -214,6 +230,7 @@ def run_all(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet
                 layer.adopt(state["clean"])
             statuses.append((i, name, "done"))
         except Exception:
+            log.exception("step %s failed", name)
             failed = True
             statuses.append((i, name, "failed"))
     return spark.createDataFrame(statuses, "step int, name string, status string")

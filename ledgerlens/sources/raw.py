@@ -8,27 +8,49 @@ re-delivery without any window over a possibly hot key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.sources.schemas import RAW_SCHEMAS
 
 ROW_ID = "_row"
+_FILE = "_file"
 _WITH_ROW_ID = ("bank_transactions", "campaign_interactions", "customers")
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The six delivered tables, as read."""
+    """The delivered tables, each read when it is first used, so a job needs only its own."""
 
-    customers: DataFrame
-    merchants: DataFrame
-    campaigns: DataFrame
-    transactions: DataFrame
-    interactions: DataFrame
-    defect_log: DataFrame | None = None
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._read("customers")
+
+    @cached_property
+    def merchants(self) -> DataFrame:
+        return self._read("merchants")
+
+    @cached_property
+    def campaigns(self) -> DataFrame:
+        return self._read("campaigns")
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return self._read("bank_transactions")
+
+    @cached_property
+    def interactions(self) -> DataFrame:
+        return self._read("campaign_interactions")
+
+    @cached_property
+    def defect_log(self) -> DataFrame:
+        return self._read("defect_log")
 
     def by_name(self) -> dict[str, DataFrame]:
         """Raw table name -> DataFrame, without the row identity column."""
@@ -46,6 +68,28 @@ def drop_row_id(df: DataFrame) -> DataFrame:
     return df.drop(ROW_ID) if ROW_ID in df.columns else df
 
 
+def _present(text: Column, null_tokens: tuple[str, ...]) -> Column:
+    return F.when(text.isin(*null_tokens), F.lit(None)).otherwise(text) if null_tokens else text
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...]) -> DataFrame:
+    """Header CSV files as one table; each file's own header says which column is which.
+
+    Cells may hold line breaks in quotes. Empty cells, ``null_tokens`` and texts that aren't of a column's type
+    are missing values, as are columns that a file lacks.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+
+    def one(file: str) -> DataFrame:
+        cells = reader.csv(file)
+        columns = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in cells.columns
+                   else _present(F.col(f"`{f.name}`"), null_tokens).try_cast(f.dataType).alias(f.name) for f in schema]
+        return cells.select(*columns, F.lit(file).alias(_FILE))
+
+    files = spark.read.format("binaryFile").load(path).select("path").collect()
+    return reduce(DataFrame.unionAll, [one(row["path"]) for row in files])
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Read one raw table with its declared schema.
@@ -56,22 +100,15 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     schema = RAW_SCHEMAS[name]
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
-        pos = F.col("_metadata.row_index")
+        file, pos = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     elif fmt == "csv":
-        df = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-              .option("mode", "PERMISSIVE").csv(path))
-        for token in null_tokens:
-            df = df.select([
-                F.when(F.col(f.name) == token, F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-                if f.dataType.typeName() == "string" else F.col(f.name)
-                for f in schema.fields
-            ])
-        pos = F.monotonically_increasing_id()
+        df = _read_csv(spark, path, schema, null_tokens)
+        file, pos = F.col(_FILE), F.monotonically_increasing_id()
     else:
         raise ValueError(f"unsupported raw format: {fmt}")
     if name in _WITH_ROW_ID:
-        df = df.withColumn(ROW_ID, F.struct(F.col("_metadata.file_path").alias("file"), pos.alias("pos")))
-    return df
+        df = df.withColumn(ROW_ID, F.struct(file.alias("file"), pos.alias("pos")))
+    return df.drop(_FILE)
 
 
 def read_raw(spark: SparkSession, base_dir: str, fmt: str = "parquet",
@@ -82,11 +119,4 @@ def read_raw(spark: SparkSession, base_dir: str, fmt: str = "parquet",
     def rd(name: str) -> DataFrame:
         return read_table(spark, f"{base_dir.rstrip('/')}/{name}.{ext}", name, fmt, null_tokens)
 
-    return RawTables(
-        customers=rd("customers"),
-        merchants=rd("merchants"),
-        campaigns=rd("campaigns"),
-        transactions=rd("bank_transactions"),
-        interactions=rd("campaign_interactions"),
-        defect_log=rd("defect_log"),
-    )
+    return RawTables(rd)

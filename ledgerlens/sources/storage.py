@@ -31,6 +31,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all sessions share: ``spark.checkpoint.dir``, or this session's own if that is unset."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
+
+
 def materialise(df: DataFrame, label: str = "table") -> DataFrame:
     """Cut lineage by writing ``df`` as Parquet under the shared checkpoint folder and reading it back.
 

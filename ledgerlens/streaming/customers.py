@@ -24,7 +24,9 @@ def read_dimension(spark: SparkSession, path: str) -> DataFrame:
     """The stored dimension, or an empty one before the first merge."""
     try:
         return spark.read.schema(DIM_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], DIM_SCHEMA)
 
 

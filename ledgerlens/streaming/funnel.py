@@ -52,12 +52,12 @@ def funnel_table(parts: DataFrame) -> DataFrame:
 
 
 def run_funnel_stream(spark: SparkSession, folder: str, out_root: str, customers: DataFrame, campaigns: DataFrame,
-                      file_glob: str = "campaign_interactions.parquet", max_files_per_trigger: int | None = None,
+                      table: str = "campaign_interactions.parquet", max_files_per_trigger: int | None = None,
                       available_now: bool = True):
     """Start the funnel stream; with ``available_now`` it processes what has landed and stops."""
     paths = StreamPaths(out_root)
     counter = FunnelCounter(spark, paths, customers, campaigns)
-    writer = (raw_stream(spark, folder, file_glob, RAW_INTERACTIONS, max_files_per_trigger).writeStream
+    writer = (raw_stream(spark, folder, table, RAW_INTERACTIONS, max_files_per_trigger).writeStream
               .foreachBatch(counter).option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

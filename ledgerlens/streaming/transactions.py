@@ -23,9 +23,6 @@ from ledgerlens.operators import cleaning
 from ledgerlens.sources.raw import ROW_ID
 from ledgerlens.sources.schemas import RAW_TRANSACTIONS
 
-# Batches whose new ids number at most this many are broadcast for the seen-id check.
-BROADCAST_BATCH_IDS = 5_000_000
-
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -39,13 +36,16 @@ class StreamPaths:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def raw_stream(spark: SparkSession, folder: str, file_glob: str, schema=RAW_TRANSACTIONS,
+def raw_stream(spark: SparkSession, folder: str, table: str, schema=RAW_TRANSACTIONS,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``folder`` (files matching ``file_glob``), with the row identity column."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A stream over the files of one table in ``folder``, with the row identity column.
+
+    ``table`` may be a file, a folder of part files or a pattern for several of them.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(folder)
+    df = reader.parquet(f"{folder.rstrip('/')}/{table}")
     return df.withColumn(ROW_ID, F.struct(F.col("_metadata.file_path").alias("file"),
                                           F.col("_metadata.row_index").alias("pos")))
 
@@ -53,7 +53,9 @@ def raw_stream(spark: SparkSession, folder: str, file_glob: str, schema=RAW_TRAN
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -66,16 +68,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def seen_before(spark: SparkSession, seen_path: str, key: str, ids: DataFrame, batch_id: int) -> DataFrame:
-    """The ids of this batch that an earlier batch already accepted or rejected.
-
-    The batch's ids are broadcast when their count is within
-    ``BROADCAST_BATCH_IDS``, so the history is only scanned, never shuffled.
-    """
+    """The ids of this batch that an earlier batch already accepted or rejected."""
     history = _earlier(_read_or_empty(spark, seen_path, f"{key} string, batch_id int"), batch_id)
-    probe = ids.select(key).distinct()
-    if probe.count() <= BROADCAST_BATCH_IDS:
-        probe = F.broadcast(probe)
-    return history.select(key).join(probe, key, "left_semi").distinct()
+    return history.select(key).join(ids.select(key), key, "left_semi").distinct()
 
 
 class TransactionCleaner:
@@ -129,7 +124,7 @@ class TransactionCleaner:
 
 
 def run_transaction_stream(spark: SparkSession, folder: str, out_root: str, customers_clean: DataFrame,
-                           merchants: DataFrame, campaigns: DataFrame, file_glob: str = "bank_transactions.parquet",
+                           merchants: DataFrame, campaigns: DataFrame, table: str = "bank_transactions.parquet",
                            max_files_per_trigger: int | None = None, monthly: bool = False,
                            available_now: bool = True):
     """Start the cleaning stream; with ``available_now`` it processes what has landed and stops.
@@ -140,7 +135,7 @@ def run_transaction_stream(spark: SparkSession, folder: str, out_root: str, cust
     """
     paths = StreamPaths(out_root)
     cleaner = TransactionCleaner(spark, paths, customers_clean, merchants, campaigns, monthly=monthly)
-    writer = (raw_stream(spark, folder, file_glob, max_files_per_trigger=max_files_per_trigger).writeStream
+    writer = (raw_stream(spark, folder, table, max_files_per_trigger=max_files_per_trigger).writeStream
               .foreachBatch(cleaner).option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

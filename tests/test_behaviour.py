@@ -22,52 +22,57 @@ TXN_SCHEMA = ("transaction_id string, customer_id string, merchant_id string, ca
 
 # -- audit -------------------------------------------------------------------------------
 
-def _audit_tables(spark):
-    customers = spark.createDataFrame([("C1", "Mumbai", "Low"), ("C2", "Delhi", None)],
+def _audit_tables(spark, sales):
+    """A shop floor of three customers, two merchants and one campaign, with the given sales."""
+    customers = spark.createDataFrame([("C7", "Lisbon", "High"), ("C8", None, "Mid"), ("C9", "Porto", None)],
                                       "customer_id string, city string, income_band string")
-    merchants = spark.createDataFrame([("M1", "Dining"), ("M2", "Diningg")], "merchant_id string, category string")
-    campaigns_df = spark.createDataFrame([("CMP1",)], "campaign_id string")
-    interactions = spark.createDataFrame([("I1", "C1", "CMP1", 1, 1, 1, 0)],
+    merchants = spark.createDataFrame([("M3", "Grocery"), ("M4", "Toys & Games")], "merchant_id string, category string")
+    campaigns_df = spark.createDataFrame([("CMP5",)], "campaign_id string")
+    interactions = spark.createDataFrame([("I6", "C9", "CMP5", 1, 0, 0, 0)],
                                          "interaction_id string, customer_id string, campaign_id string, "
                                          "impression int, click int, engaged int, redeemed int")
-    rows = [
-        ("T1", "C1", "M1", None, "2025-08-10", 100.0, "Mumbai"),
-        ("T2", "C1", "M1", None, "2025-08-11", 200.0, None),
-        ("T2", "C1", "M1", None, "2025-08-11", 200.0, None),
-        ("T3", "C2", "M9999", None, "2025-09-01", -50.0, "Delhi"),
-        ("T4", "C2", "M1", None, "2030-13-40", 300.0, "Delhi"),
-    ]
-    txn = spark.createDataFrame([(a, b, c, d, e, f, g, TS) for a, b, c, d, e, f, g in rows],
-                                "transaction_id string, customer_id string, merchant_id string, campaign_id string, "
-                                "transaction_date string, transaction_amount double, city string, ingested_at timestamp")
+    rows = [(f"T{i}", "C7", m, c, d, a, city, TS + dt.timedelta(hours=i)) for i, m, c, d, a, city in sales]
+    txn = spark.createDataFrame(rows, "transaction_id string, customer_id string, merchant_id string, campaign_id string, "
+                                      "transaction_date string, transaction_amount double, city string, ingested_at timestamp")
     return {"customers": customers, "merchants": merchants, "campaigns": campaigns_df,
             "bank_transactions": txn, "campaign_interactions": interactions}
 
 
-def _issues(report):
-    return {(r["issue"], r["column"]): r["count"] for r in report.collect()}
+# Made-up sales, deliberately faulty: two unknown merchants, a campaign nobody ran, two refunds, a free gift,
+# a thirteenth month, a date outside the window, and one sale delivered three times.
+FAULTY_SALES = [
+    (1, "M3", None, "2025-12-24", 18.4, "Faro"),
+    (2, "M3", "CMP5", "2025-12-27", 7.25, None),
+    (3, "M3", None, "2026-02-01", 3.0, "Faro"),
+    (3, "M3", None, "2026-02-01", 3.0, "Faro"),
+    (3, "M3", None, "2026-02-01", 3.0, "Faro"),
+    (4, "M88", "CMP5", "2026-03-15", -12.0, "Faro"),
+    (5, "M77", "CMP66", "2026-03-16", -2.5, "Faro"),
+    (6, "M4", None, "2026-13-01", 0.0, "Faro"),
+    (7, "M4", None, "2019-05-05", 9.9, "Faro"),
+]
 
 
 def test_audit_finds_each_issue(spark):
-    got = _issues(quality.audit_raw_data(_audit_tables(spark)))
-    missing = {k: v for k, v in got.items() if k[0] == "missing_value"}
-    assert sum(missing.values()) == 3
-    assert ("missing_value", "campaign_id") not in got
-    assert got[("orphan_fk", "merchant_id")] >= 1
-    assert got[("duplicate_id", "transaction_id")] == 1
-    assert got[("invalid_category", "category")] == 1
-    assert got[("negative_amount", "transaction_amount")] == 1
-    assert got[("invalid_date", "transaction_date")] == 1
-
-
-def test_audit_of_clean_data_is_empty(spark):
-    t = _audit_tables(spark)
-    txn = t["bank_transactions"].where("transaction_id = 'T1'")
-    clean = {"merchants": t["merchants"].where("merchant_id = 'M1'"), "bank_transactions": txn,
-             "campaigns": t["campaigns"]}
-    report = quality.missing_values(clean).unionByName(quality.duplicate_ids(txn)).unionByName(
-        quality.orphan_merchants(txn, clean["merchants"])).unionByName(quality.invalid_categories(clean["merchants"]))
-    assert report.count() == 0
+    report = {(r["issue"], r["dataset"], r["column"]): (r["count"], r["example"])
+              for r in quality.audit_raw_data(_audit_tables(spark, FAULTY_SALES)).collect()}
+    counts = {key: count for key, (count, _) in report.items()}
+    assert counts[("missing_value", "customers", "income_band")] == 1
+    assert counts[("missing_value", "customers", "city")] == 1
+    assert counts[("missing_value", "transactions", "city")] == 1
+    assert report[("orphan_fk", "transactions", "merchant_id")] == (2, "M88")
+    assert report[("orphan_fk", "transactions", "campaign_id")] == (1, "CMP66")
+    assert report[("duplicate_id", "transactions", "transaction_id")] == (2, "T3")
+    assert report[("invalid_category", "merchants", "category")] == (1, "Toys & Games")
+    assert counts[("duplicate_row", "transactions", "(all)")] == 2
+    assert counts[("negative_amount", "transactions", "transaction_amount")] == 2
+    assert counts[("zero_amount", "transactions", "transaction_amount")] == 1
+    assert counts[("invalid_date", "transactions", "transaction_date")] == 2
+
+
+def test_audit_of_good_sales_names_other_tables_only(spark):
+    report = quality.audit_raw_data(_audit_tables(spark, FAULTY_SALES[:1])).collect()
+    assert not [r for r in report if r["dataset"] == "transactions"]
 
 
 def test_both_keys_null_is_an_orphan_merchant_but_not_campaign(spark):
@@ -167,18 +172,22 @@ def test_safe_division(spark):
     assert [r[0] for r in df.select(rounded_ratio("a", "b", 4)).collect()] == [5.0, None, None]
 
 
-def test_profitable_campaign(spark):
-    row = _campaign_inputs(spark, [(1, 1, 1, 1), (1, 1, 1, 0)], [("1000", "100"), ("2000", "200")])
-    assert (row["ctr"], row["redemption_rate"], row["roi"]) == (1.0, 0.5, 0.5)
-    assert row["campaign_revenue"] == Decimal("3000.00")
+def test_campaign_rates_and_return(spark):
+    """Of five shown four clicked, three engaged, one redeemed; 15% margin on 840 less 84 of discounts is half of 84."""
+    funnel = [(1, 1, 1, 1), (1, 1, 1, 0), (1, 1, 1, 0), (1, 1, 0, 0), (1, 0, 0, 0)]
+    row = _campaign_inputs(spark, funnel, [("640", "60"), ("200", "24")])
+    assert (row["ctr"], row["redemption_rate"], row["roi"]) == (0.8, 0.3333, 0.5)
+    assert row["campaign_revenue"] == Decimal("840.00")
 
 
-def test_campaign_without_engagement(spark):
-    assert _campaign_inputs(spark, [(1, 0, 0, 0)], [])["redemption_rate"] is None
+def test_campaign_nobody_saw(spark):
+    row = _campaign_inputs(spark, [(0, 0, 0, 0)], [("75", "0")])
+    assert (row["ctr"], row["redemption_rate"], row["roi"]) == (None, None, None)
 
 
-def test_deep_discount_loses_money(spark):
-    assert _campaign_inputs(spark, [(1, 1, 1, 1)], [("1000", "300")])["roi"] == -0.5
+def test_discount_above_the_margin_loses(spark):
+    """A margin of 60 against 240 of discounts."""
+    assert _campaign_inputs(spark, [(1, 0, 0, 0)], [("400", "240")])["roi"] == -0.75
 
 
 # -- segments -----------------------------------------------------------------------------------
@@ -205,20 +214,21 @@ def test_inverted_scores(spark):
 
 
 def test_segment_rules(spark):
-    df = spark.createDataFrame([(4, 4, 4), (1, 4, 4), (3, 1, 1), (3, 3, 2)], "r int, f int, m int")
+    df = spark.createDataFrame([(3, 3, 4), (1, 2, 3), (2, 1, 2), (4, 2, 3)], "r int, f int, m int")
     got = [r[0] for r in df.select(rfm.segment_rule(F.col("r"), F.col("f"), F.col("m"))).collect()]
     assert got == ["High Value", "At Risk", "Low Engagement", "Regular"]
 
 
 def test_rfm_aggregates(spark):
-    txn = spark.createDataFrame([("C1", "T1", dt.date(2026, 7, 1), Decimal("100")),
-                                 ("C1", "T2", dt.date(2026, 7, 31), Decimal("200")),
-                                 ("C2", "T3", dt.date(2026, 1, 1), Decimal("500"))],
+    """Three customers with one, two and three purchases; recency counts from the given day."""
+    bought = {"ana": [(3, 12.5)], "bo": [(1, 40), (9, 2.25)], "cy": [(2, 1), (2, 1), (28, 5)]}
+    txn = spark.createDataFrame([(who, f"{who}{i}", dt.date(2026, 2, day), Decimal(str(amount)))
+                                 for who, buys in bought.items() for i, (day, amount) in enumerate(buys)],
                                 "customer_id string, transaction_id string, transaction_date date, "
                                 "transaction_amount decimal(18,2)")
-    c1 = rfm.rfm_metrics(txn, dt.date(2026, 7, 31)).where("customer_id = 'C1'").first()
-    assert (c1["frequency"], c1["monetary"], c1["recency_days"]) == (2, Decimal("300.00"), 0)
-    assert rfm.rfm_segments(txn).count() == 2
+    got = {r["customer_id"]: (r["recency_days"], r["frequency"], r["monetary"])
+           for r in rfm.rfm_metrics(txn, dt.date(2026, 3, 2)).collect()}
+    assert got == {"ana": (27, 1, Decimal("12.50")), "bo": (21, 2, Decimal("42.25")), "cy": (2, 3, Decimal("7.00"))}
 
 
 # -- recommendations -------------------------------------------------------------------------------
@@ -232,25 +242,28 @@ def _recommend(spark, rows, engaged=()):
     return {r["customer_id"]: r for r in recommend.from_history(txn, merchants, pairs).collect()}
 
 
-def test_recent_activity_wins(spark):
-    r = _recommend(spark, [("C1", dt.date(2026, 7, 1), "Travel"), ("C1", dt.date(2026, 7, 15), "Travel"),
-                           ("C1", dt.date(2026, 1, 1), "Dining")])["C1"]
-    assert (r["recommended_category"], r["basis"], r["recent_txns"]) == ("Travel", "recent_activity", 2)
+def test_lately_bought_category_beats_an_older_habit(spark):
+    old = [("eve", dt.date(2025, 10, day), "Grocery") for day in range(1, 7)]
+    new = [("eve", dt.date(2026, 7, 20), "Healthcare"), ("eve", dt.date(2026, 7, 22), "Lifestyle"),
+           ("eve", dt.date(2026, 7, 25), "Lifestyle")]
+    r = _recommend(spark, old + new)["eve"]
+    assert (r["recommended_category"], r["basis"], r["recent_txns"]) == ("Lifestyle", "recent_activity", 3)
+    assert "2 of 3" in r["reason"] and r["engaged_in_category"] == 0
 
 
-def test_history_fallback(spark):
-    r = _recommend(spark, [("C1", dt.date(2025, 9, 1), "Fuel"), ("C1", dt.date(2025, 9, 5), "Fuel")])["C1"]
-    assert (r["recommended_category"], r["basis"], r["recent_txns"]) == ("Fuel", "overall_history", 0)
+def test_older_habit_counts_when_nothing_is_recent(spark):
+    old = [("gil", dt.date(2025, 11, 3), "Electronics"), ("gil", dt.date(2025, 12, 3), "Entertainment"),
+           ("gil", dt.date(2026, 1, 3), "Entertainment")]
+    r = _recommend(spark, old, [("gil", "Electronics")])["gil"]
+    assert (r["recommended_category"], r["basis"], r["recent_txns"]) == ("Entertainment", "overall_history", 0)
+    assert r["engaged_in_category"] == 0
 
 
-def test_engagement_sets_flag_and_reason(spark):
-    r = _recommend(spark, [("C1", dt.date(2026, 7, 10), "Travel")], [("C1", "Travel")])["C1"]
-    assert r["engaged_in_category"] == 1 and "engaged" in r["reason"]
-
-
-def test_every_customer_gets_a_reason(spark):
-    got = _recommend(spark, [("C1", dt.date(2026, 7, 10), "Dining"), ("C2", dt.date(2026, 6, 10), "Shopping")])
-    assert all(r["recommended_category"] and r["reason"] for r in got.values())
+def test_campaign_response_is_mentioned(spark):
+    buys = [("ida", dt.date(2026, 7, 30), "Grocery"), ("jon", dt.date(2026, 7, 30), "Grocery")]
+    got = _recommend(spark, buys, [("ida", "Grocery")])
+    assert {who: r["engaged_in_category"] for who, r in got.items()} == {"ida": 1, "jon": 0}
+    assert got["ida"]["reason"].startswith(got["jon"]["reason"]) and got["ida"]["reason"] != got["jon"]["reason"]
 
 
 def test_recent_cutoff_is_inclusive_and_ties_go_to_first_name(spark):
