@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 #: How the vocabulary's texts were split into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
+#: Rows whose results are handed back at once, so that a worker never holds those of a whole batch.
+ROWS_AT_ONCE = 500
 #: Bytes from which on a word's pairs are kept in a heap.
 LONG_WORD = 100
 _UNRANKED = 1 << 40
@@ -115,6 +117,12 @@ def _encoder(rank_lines: bytes) -> BytePairEncoder:
     return BytePairEncoder(rank_lines)
 
 
+def _parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[at:at + ROWS_AT_ONCE]
+
+
 class Tokenizer:
     """Column functions for the vocabulary in a local rank file, sent once to every executor."""
 
@@ -129,7 +137,7 @@ class Tokenizer:
         @F.pandas_udf("binary")
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoder = _encoder(lines.value)
-            for texts in batches:
+            for texts in _parts(batches):
                 yield pd.Series([encoder.encode(x) for x in texts], dtype=object)
 
         return encoded(text.cast("string"))
@@ -141,7 +149,7 @@ class Tokenizer:
         @F.pandas_udf("binary")
         def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoder = _encoder(lines.value)
-            for tokens in batches:
+            for tokens in _parts(batches):
                 yield pd.Series([encoder.decode(x) for x in tokens], dtype=object)
 
         return decoded(ids)
