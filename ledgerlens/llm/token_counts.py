@@ -12,8 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.byte_bpe import Tokenizer, count, default_vocabulary
-from ledgerlens.sources.storage import materialise, scratch_path
+from ledgerlens.llm.byte_bpe import Tokenizer, count
+from ledgerlens.sources.storage import scratch_path
 
 GROUP = ("source", "lang", "tokenizer")
 SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -77,13 +77,11 @@ def count_documents(documents: DataFrame, tokenizer: Tokenizer, version: str, te
                             count(tokenizer.encode(F.col(text))).alias("tokens"))
 
 
-def rollup_snapshots(spark: SparkSession, snapshots: list[DataFrame], version: str = "byte_bpe_50k") -> DataFrame:
-    """Totals after taking up successive snapshots of a corpus, each as one batch of changes against the last."""
+def rollup_snapshots(spark: SparkSession, snapshots: list[DataFrame]) -> DataFrame:
+    """Totals after taking up successive snapshots of counted documents, each as one batch of changes against the last."""
     rollup = TokenRollup(spark, scratch_path(spark, "token-rollup"))
-    tokenizer = Tokenizer(spark, default_vocabulary())
-    before = None
-    for number, documents in enumerate(snapshots):
-        counted = materialise(count_documents(documents, tokenizer, version), "token-counts")
-        rollup.commit(f"snapshot-{number}", changes(before if before is not None else counted.limit(0), counted))
+    before = snapshots[0].limit(0)
+    for number, counted in enumerate(snapshots):
+        rollup.commit(f"snapshot-{number}", changes(before, counted))
         before = counted
     return rollup.totals()
