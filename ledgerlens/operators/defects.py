@@ -37,7 +37,7 @@ def inject_defects(transactions: DataFrame, merchants: DataFrame, rate: float =
     corrupted = t.withColumns({
         "transaction_amount": F.when(F.col("_kind") == k["negative_amount"], -(F.abs(F.coalesce(amount, F.lit(1.0))) + 1))
         .when(F.col("_kind") == k["extreme_value"], F.lit(500000.0)).otherwise(amount),
-        "transaction_date": F.when(F.col("_kind") == k["bad_date"], F.lit("2030-13-40")).otherwise(F.col("transaction_date")),
+        "transaction_date": F.when(F.col("_kind") == k["bad_date"], F.lit("2026-04-31")).otherwise(F.col("transaction_date")),
         "merchant_id": F.when(F.col("_kind") == k["orphan_fk"], F.lit("M_PLANTED")).otherwise(F.col("merchant_id")),
         "payment_channel": F.when(F.col("_kind") == k["missing_value"], F.lit(None).cast("string"))
         .otherwise(F.col("payment_channel")),

@@ -29,7 +29,7 @@ from ledgerlens.operators import (
 from ledgerlens.plans import pipeline
 from ledgerlens.plans import sql_views
 from ledgerlens.plans.layer import CleanLayer
-from ledgerlens.sources.raw import read_raw
+from ledgerlens.sources.raw import drop_row_id, read_raw
 from ledgerlens.sources.storage import shared_dir, write_table
 from ledgerlens.streaming import customers as customer_merge
 from ledgerlens.streaming import funnel as funnel_stream
@@ -153,9 +153,16 @@ def dq_constraints(spark, raw_dir):
 
 
 def inject_defects(spark, raw_dir):
-    """Plant defects into the raw transactions and merchants; return the ledger of what was planted."""
+    """Plant defects into the raw transactions and merchants; return the ledger of what was planted.
+
+    The planted tables and the ledger are written as an extract, which the audit can read like any other.
+    """
     raw = read_raw(spark, raw_dir)
-    return defects.inject_defects(raw.transactions, raw.merchants)[2]
+    planted = defects.inject_defects(raw.transactions, raw.merchants)
+    folder = out_dir(spark, raw_dir, "planted")
+    for name, table in zip(("bank_transactions", "merchants", "defect_log"), planted, strict=True):
+        write_table(drop_row_id(table), f"{folder}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/defect_log.parquet")
 
 
 # -- business questions ----------------------------------------------------------------------

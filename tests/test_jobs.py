@@ -104,3 +104,13 @@ def test_a_load_that_fails_midway_leaves_the_last_one(spark, scratch, monkeypatc
     assert {r[0] for r in pipeline.read_loaded_tables(spark, scratch)["customers"].select("customer_id").collect()} == good
 
 
+
+
+def test_planted_tables_hold_what_the_ledger_says(spark, small_dir):
+    """The written extract has an invalid date, an unknown merchant and a refund for each such line of the ledger."""
+    ledger = {r["defect_type"]: r["count"] for r in jobs.inject_defects(spark, small_dir).groupBy("defect_type").count().collect()}
+    folder = jobs.out_dir(spark, small_dir, "planted")
+    sales = read_table(spark, f"{folder}/bank_transactions.parquet", "bank_transactions")
+    assert sales.where("transaction_date = '2026-04-31'").count() >= ledger["bad_date"] > 0
+    assert sales.where("merchant_id = 'M_PLANTED'").count() >= ledger["orphan_fk"] > 0
+    assert sales.where("transaction_amount < 0").count() >= ledger["negative_amount"] > 0
