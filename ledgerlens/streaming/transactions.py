@@ -40,12 +40,13 @@ def raw_stream(spark: SparkSession, folder: str, table: str, schema=RAW_TRANSACT
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the files of one table in ``folder``, with the row identity column.
 
-    ``table`` may be a file, a folder of part files or a pattern for several of them.
+    ``table`` names a file or a folder of part files.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(f"{folder.rstrip('/')}/{table}")
+    # As a pattern the path may be a file or a folder; a plain path must be a folder.
+    df = reader.parquet(f"{folder.rstrip('/')}/{table[:-1]}[{table[-1]}]")
     return df.withColumn(ROW_ID, F.struct(F.col("_metadata.file_path").alias("file"),
                                           F.col("_metadata.row_index").alias("pos")))
 
