@@ -84,7 +84,7 @@ def clean_merchants(merchants: DataFrame) -> DataFrame:
 
 # -- transactions ----------------------------------------------------------------
 
-def _key_set(df: DataFrame, key: str, flag: str) -> DataFrame:
+def key_set(df: DataFrame, key: str, flag: str) -> DataFrame:
     """Distinct non-null keys of a dimension with a marker column, for existence checks."""
     return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
@@ -115,9 +115,9 @@ def tag_transactions(
     """
     first = first_transaction_copies(transactions).withColumn("_date", strict_date("transaction_date"))
     ids = ["transaction_id", ROW_ID] if ROW_ID in first.columns else ["transaction_id"]
-    with_merchant = lookup(first, _key_set(merchants, "merchant_id", "_m_ok"), "merchant_id", ids,
+    with_merchant = lookup(first, key_set(merchants, "merchant_id", "_m_ok"), "merchant_id", ids,
                            copies=HOT_MERCHANT_COPIES)
-    both = lookup(with_merchant, _key_set(campaigns, "campaign_id", "_c_ok"), "campaign_id", ids)
+    both = lookup(with_merchant, key_set(campaigns, "campaign_id", "_c_ok"), "campaign_id", ids)
     amount = F.col("transaction_amount")
     reason = (
         F.when(~in_window(F.col("_date"), start, end), F.lit("invalid_date"))

@@ -1,60 +1,103 @@
 """Planting known defects into existing tables, with a ledger, to test the audit at full scale.
 
-Rows are chosen by a seeded hash of their key, so the choice is the same on
-every run and needs no shuffle. Each kind of defect owns a disjoint slice of
-the hash range.
+Each table's records fall into numbered slots by their id, and each kind of defect takes one slot, so the
+choice is the same on every run, needs no shuffle, and no record gets two defects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LEDGER_COLUMNS = ["dataset", "defect_type", "record_key", "detail"]
+from ledgerlens.operators.quality import DATASET_NAMES, ISSUE_TO_DEFECT
+
+ALL = "(all)"
+
+
+class Defect(NamedTuple):
+    """A value planted into one column; a duplicate row has the column ``(all)`` and no value."""
+
+    column: str
+    issue: str
+    value: str | float | None
+
+
+# Per table its id column and the defects of slots 1, 2 and so on.
+DEFECTS = {
+    "customers": ("customer_id", [Defect("income_band", "missing_value", None)]),
+    "merchants": ("merchant_id", [Defect("category", "invalid_category", "Diningg")]),
+    "bank_transactions": ("transaction_id", [
+        Defect("city", "missing_value", None),
+        Defect(ALL, "duplicate_row", None),
+        Defect("merchant_id", "orphan_fk", "M9999999"),
+        Defect("campaign_id", "orphan_fk", "CMP999999"),
+        Defect("transaction_amount", "negative_amount", -1.0),
+        Defect("transaction_amount", "extreme_value_flag", 1_000_000.0),
+        Defect("transaction_date", "invalid_date", "2026-02-30"),
+    ]),
+}
+
+# One record in so many gets each kind of defect when slots are drawn at random.
+SPACING = {"customers": 50, "merchants": 10, "bank_transactions": 200}
+
+
+def last_two_digits(table: str, key: str) -> Column:
+    """The slot named by the end of the id; ids that end otherwise have none."""
+    return F.right(F.col(key), F.lit(2)).try_cast("int")
+
 
-# Transaction defects, in the order of their hash slices.
-TRANSACTION_DEFECTS = ("negative_amount", "extreme_value", "bad_date", "orphan_fk", "missing_value", "duplicate_row")
+def drawn(table: str, key: str, seed: int = 7) -> Column:
+    """A slot drawn from a seeded hash of the id."""
+    return (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(SPACING[table])) + 1).cast("int")
 
 
-def _unit(seed: int, key: str) -> Column:
-    """A uniform draw in [0, 1) from the key."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000)) / F.lit(1_000_000.0)
+def plant(tables: dict[str, DataFrame], slot: Callable[[str, str], Column] = drawn) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All tables with the defects in them, and the ledger: dataset, defect_type, record_key, detail (the column)."""
+    out, ledger = dict(tables), None
+    for table, (key, planted) in DEFECTS.items():
+        rows = tables[table].withColumn("_slot", slot(table, key))
+        changes: dict[str, Column] = {}
+        copies = F.lit(1)
+        for number, defect in enumerate(planted, start=1):
+            hit = F.col("_slot") == number
+            if defect.column == ALL:
+                copies = F.when(hit, 2).otherwise(1)
+            else:
+                before = changes.get(defect.column, F.col(defect.column))
+                changes[defect.column] = F.when(hit, F.lit(defect.value)).otherwise(before)
+        out[table] = (rows.withColumns(changes).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+                      .drop("_slot", "_copy"))
+        kinds = F.array(*[F.struct(F.lit(ISSUE_TO_DEFECT[d.issue]).alias("type"), F.lit(d.column).alias("column"))
+                          for d in planted])
+        lines = (rows.where(F.col("_slot").between(1, len(planted)))
+                 .select(F.lit(DATASET_NAMES[table]).alias("dataset"), F.element_at(kinds, F.col("_slot")).alias("kind"),
+                         F.col(key).alias("record_key"))
+                 .select("dataset", F.col("kind.type").alias("defect_type"), "record_key",
+                         F.col("kind.column").alias("detail")))
+        ledger = lines if ledger is None else ledger.unionByName(lines)
+    return out, ledger
 
 
-def inject_defects(transactions: DataFrame, merchants: DataFrame, rate: float = 0.002,
-                   seed: int = 7) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return (transactions, merchants, ledger) with defects planted at ``rate`` per kind.
+def planted_against_found(spark: SparkSession, ledger: DataFrame, report: DataFrame) -> DataFrame:
+    """Per (dataset, column, issue) that planting hits, the records planted and the audit's count.
 
-    Transactions get negative and extreme amounts, impossible dates, unknown
-    merchants, missing payment channels and exact re-deliveries; merchants get
-    misspelt categories.
+    A row delivered twice repeats its id too, so it is expected under both issues.
     """
-    u = _unit(seed, "transaction_id")
-    kind = F.floor(u / F.lit(rate)).cast("int")
-    k = {name: i for i, name in enumerate(TRANSACTION_DEFECTS)}
-    t = transactions.withColumn("_kind", kind)
-    amount = F.col("transaction_amount")
-    corrupted = t.withColumns({
-        "transaction_amount": F.when(F.col("_kind") == k["negative_amount"], -(F.abs(F.coalesce(amount, F.lit(1.0))) + 1))
-        .when(F.col("_kind") == k["extreme_value"], F.lit(500000.0)).otherwise(amount),
-        "transaction_date": F.when(F.col("_kind") == k["bad_date"], F.lit("2026-04-31")).otherwise(F.col("transaction_date")),
-        "merchant_id": F.when(F.col("_kind") == k["orphan_fk"], F.lit("M_PLANTED")).otherwise(F.col("merchant_id")),
-        "payment_channel": F.when(F.col("_kind") == k["missing_value"], F.lit(None).cast("string"))
-        .otherwise(F.col("payment_channel")),
-    })
-    copies = corrupted.where(F.col("_kind") == k["duplicate_row"])
-    out_txn = corrupted.unionByName(copies).drop("_kind")
-    details = F.create_map(*[F.lit(x) for name in TRANSACTION_DEFECTS for x in (str(k[name]), name)])
-    txn_ledger = (t.where(F.col("_kind") < len(TRANSACTION_DEFECTS))
-                  .select(F.lit("transactions").alias("dataset"),
-                          F.try_element_at(details, F.col("_kind").cast("string")).alias("defect_type"),
-                          F.col("transaction_id").alias("record_key"),
-                          F.lit("planted").alias("detail")))
-    m_pick = _unit(seed, "merchant_id") < F.lit(rate * 10)
-    out_merchants = merchants.withColumn(
-        "category", F.when(m_pick, F.concat(F.lower(F.coalesce("category", F.lit("unknown"))), F.lit("x")))
-        .otherwise(F.col("category")))
-    m_ledger = merchants.where(m_pick).select(
-        F.lit("merchants").alias("dataset"), F.lit("invalid_category").alias("defect_type"),
-        F.col("merchant_id").alias("record_key"), F.lit("category misspelt").alias("detail"))
-    return out_txn, out_merchants, txn_ledger.unionByName(m_ledger).select(LEDGER_COLUMNS)
+    expected = []
+    for table, (key, planted) in DEFECTS.items():
+        for d in planted:
+            line = (DATASET_NAMES[table], ISSUE_TO_DEFECT[d.issue], d.column)
+            expected.append((*line, d.column, d.issue))
+            if d.column == ALL:
+                expected.append((*line, key, "duplicate_id"))
+    kinds = spark.createDataFrame(expected, "dataset string, defect_type string, detail string, column string, issue string")
+    planted = ledger.groupBy("dataset", "defect_type", "detail").agg(F.count(F.lit(1)).alias("planted"))
+    found = report.select("dataset", "column", "issue", F.col("count").alias("found"))
+    # Extreme and negative amounts share a column, so the defect type is part of the match.
+    return (kinds.join(planted, ["dataset", "defect_type", "detail"], "left")
+            .join(found, ["dataset", "column", "issue"], "left")
+            .select("dataset", "column", "issue", F.coalesce("planted", F.lit(0)).alias("planted"),
+                    F.coalesce("found", F.lit(0)).alias("found")))

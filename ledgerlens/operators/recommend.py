@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.numeric import rounded_ratio
 from ledgerlens.functions.vocab import RECENT_DAYS, WINDOW_END
 
 REC_COLUMNS = ["customer_id", "recommended_category", "basis", "reason", "recent_txns", "engaged_in_category"]
@@ -29,12 +30,11 @@ def _pick(count_col: str):
     return F.min(F.when(c > 0, F.struct((-c).alias("neg"), F.col("category").alias("category"), c.alias("n"))))
 
 
-def from_history(transactions: DataFrame, merchants: DataFrame, pairs: DataFrame,
-                 as_of: _dt.date = WINDOW_END, recent_days: int = RECENT_DAYS) -> DataFrame:
-    """Each active customer's most frequent category, recent activity first.
+def favourite_categories(transactions: DataFrame, merchants: DataFrame, as_of: _dt.date = WINDOW_END,
+                         recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Each active customer's most frequent category and its basis, recent activity first.
 
     Recent means on or after ``as_of - recent_days``, with no upper bound.
-    Engagement sets a flag and adds a sentence; it never changes the choice.
     """
     cutoff = F.date_sub(F.lit(as_of), recent_days)
     per_cat = (transactions.select("customer_id", "merchant_id", "transaction_date")
@@ -46,7 +46,7 @@ def from_history(transactions: DataFrame, merchants: DataFrame, pairs: DataFrame
         _pick("recent").alias("by_recent"), _pick("total").alias("by_total"),
         F.sum("recent").cast("bigint").alias("recent_txns"), F.sum("total").cast("bigint").alias("all_txns"))
     has_recent = F.col("recent_txns") > 0
-    chosen = per_customer.select(
+    return per_customer.select(
         "customer_id",
         F.when(has_recent, F.col("by_recent.category")).otherwise(F.col("by_total.category")).alias("recommended_category"),
         F.when(has_recent, F.lit("recent_activity")).otherwise(F.lit("overall_history")).alias("basis"),
@@ -54,6 +54,15 @@ def from_history(transactions: DataFrame, merchants: DataFrame, pairs: DataFrame
         F.when(has_recent, F.col("recent_txns")).otherwise(F.col("all_txns")).alias("_of"),
         F.when(has_recent, F.col("recent_txns")).otherwise(F.lit(0)).cast("bigint").alias("recent_txns"),
     )
+
+
+def from_history(transactions: DataFrame, merchants: DataFrame, pairs: DataFrame,
+                 as_of: _dt.date = WINDOW_END, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Each active customer's favourite category with a reason.
+
+    Engagement sets a flag and adds a sentence; it never changes the choice.
+    """
+    chosen = favourite_categories(transactions, merchants, as_of, recent_days)
     marked = pairs.select("customer_id", F.col("campaign_category").alias("recommended_category"),
                           F.lit(1).alias("_engaged"))
     joined = chosen.join(marked, ["customer_id", "recommended_category"], "left")
@@ -104,3 +113,26 @@ def recommendations(customers: DataFrame, transactions: DataFrame, merchants: Da
 def basis_counts(recs: DataFrame) -> DataFrame:
     """Recommendations per basis."""
     return recs.groupBy("basis").agg(F.count(F.lit(1)).alias("count")).orderBy("basis")
+
+
+def backtest(customers: DataFrame, transactions: DataFrame, merchants: DataFrame, as_of: _dt.date,
+             until: _dt.date) -> DataFrame:
+    """How often customers then bought in the category recommended as of ``as_of``, per basis.
+
+    Only transactions up to ``as_of`` shape the recommendations. Customers who bought after it, up to ``until``,
+    are counted once each, also against always recommending the category most popular by ``as_of``.
+    """
+    past = transactions.where(F.col("transaction_date") <= F.lit(as_of))
+    columns = ["customer_id", "recommended_category", "basis"]
+    chosen = (favourite_categories(past, merchants, as_of).select(columns)
+              .unionByName(cold_start(customers, past, merchants).select(columns)))
+    popular = popular_category(past, merchants).select("category").scalar()
+    later = (transactions.where((F.col("transaction_date") > F.lit(as_of)) & (F.col("transaction_date") <= F.lit(until)))
+             .join(merchants.select("merchant_id", "category"), "merchant_id")
+             .groupBy("customer_id").agg(F.collect_set("category").alias("_bought")))
+    hits = (chosen.join(later, "customer_id").withColumn("_popular", popular)
+            .groupBy("basis").agg(F.count(F.lit(1)).alias("customers"),
+                                  F.count_if(F.array_contains("_bought", F.col("recommended_category"))).alias("hits"),
+                                  F.count_if(F.array_contains("_bought", F.col("_popular"))).alias("popular_hits")))
+    return hits.withColumns({"hit_rate": rounded_ratio("hits", "customers", 4),
+                             "popular_rate": rounded_ratio("popular_hits", "customers", 4)})

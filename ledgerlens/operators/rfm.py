@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import MONEY, rounded_ratio
-from ledgerlens.functions.vocab import WINDOW_END
+from ledgerlens.functions.vocab import WINDOW_END, WINDOW_START
 from ledgerlens.operators.ranking import global_row_number
 
 RFM_COLUMNS = ["customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
@@ -35,14 +35,31 @@ def quartile_score(rank: Column, n: Column) -> Column:
     return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), ceil_div)).cast("int")
 
 
+def quartile_scores(df: DataFrame, scores: dict[str, str], within: tuple[str, ...] = ()) -> DataFrame:
+    """Add one quartile score per entry (new column -> value column), ranked within each group of ``within``.
+
+    Ranks ascend, ties by customer id. One global sort of narrow (group, score, value, customer) rows serves all
+    scores and groups, so neither a large group nor a common value ends in one task.
+    """
+    values = F.array(*[F.struct(F.lit(out).alias("_score"), F.col(value).cast("double").alias("_value"))
+                       for out, value in scores.items()])
+    long = (df.select(F.struct(*df.columns).alias("_row"), F.explode(values).alias("_s"))
+            .select("_row", "_s.*", *[F.col(f"_row.{c}").alias(c) for c in (*within, "customer_id")]))
+    group = [*within, "_score"]
+    ranked = global_row_number(long, [F.col(c).asc() for c in (*group, "_value", "customer_id")], name="_rank")
+    sizes = ranked.groupBy(group).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    points = quartile_score(F.col("_rank") - F.col("_first") + 1, F.col("_n"))
+    return (ranked.join(sizes, group).withColumn("_points", points)
+            .groupBy(*within, "customer_id")
+            .agg(F.first("_row").alias("_row"),
+                 *[F.max(F.when(F.col("_score") == out, F.col("_points"))).alias(out) for out in scores])
+            .select("_row.*", *scores))
+
+
 def score_column(df: DataFrame, value: str, out: str, invert: bool = False) -> DataFrame:
     """Add the quartile score of ``value``: ranks ascending, ties by customer id."""
-    ranked = global_row_number(df, [F.col(value).asc(), F.col("customer_id").asc()], name="_rank")
-    n = ranked.agg(F.count(F.lit(1))).scalar()
-    score = quartile_score(F.col("_rank"), n)
-    if invert:
-        score = (F.lit(5) - score).cast("int")
-    return ranked.withColumn(out, score).drop("_rank")
+    scored = quartile_scores(df, {out: value})
+    return scored.withColumn(out, F.lit(5) - F.col(out)) if invert else scored
 
 
 def segment_rule(r: Column, f: Column, m: Column) -> Column:
@@ -53,15 +70,41 @@ def segment_rule(r: Column, f: Column, m: Column) -> Column:
             .otherwise(F.lit("Regular")))
 
 
+def _with_segments(metrics: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    scores = {"r_score": "recency_days", "f_score": "frequency", "m_score": "monetary"}
+    scored = quartile_scores(metrics, scores, within).withColumn("r_score", F.lit(5) - F.col("r_score"))
+    return scored.withColumn("rfm_segment", segment_rule(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+
+
 def rfm_segments(transactions: DataFrame, as_of: _dt.date = WINDOW_END) -> DataFrame:
     """One row per active customer with its three scores and segment."""
-    metrics = rfm_metrics(transactions, as_of).drop("last_txn")
-    scored = score_column(metrics, "recency_days", "r_score", invert=True)
-    scored = score_column(scored, "frequency", "f_score")
-    scored = score_column(scored, "monetary", "m_score")
-    return scored.withColumn(
-        "rfm_segment", segment_rule(F.col("r_score"), F.col("f_score"), F.col("m_score"))
-    ).select(RFM_COLUMNS)
+    return _with_segments(rfm_metrics(transactions, as_of).drop("last_txn")).select(RFM_COLUMNS)
+
+
+def month_ends(start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END) -> list[_dt.date]:
+    """The last day of each month that ends between ``start`` and ``end``."""
+    days = [start + _dt.timedelta(n) for n in range((end - start).days + 1)]
+    return [d for d in days if (d + _dt.timedelta(1)).day == 1]
+
+
+def rfm_history(transactions: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """Scores and segment of every customer as of each of ``days``, with the segment of the day before it in the list.
+
+    Only transactions up to a day count for it, and a customer has rows from the first day by which they bought.
+    One aggregate per customer gives the figures of all days.
+    """
+    def until(day: _dt.date) -> Column:
+        counted = F.col("transaction_date") <= F.lit(day)
+        return F.struct(F.lit(day).alias("as_of"),
+                        F.datediff(F.lit(day), F.max(F.when(counted, F.col("transaction_date")))).cast("int").alias("recency_days"),
+                        F.count_if(counted).alias("frequency"),
+                        F.sum(F.when(counted, F.col("transaction_amount"))).cast(MONEY).alias("monetary"))
+
+    metrics = (transactions.groupBy("customer_id").agg(F.array(*[until(d) for d in sorted(days)]).alias("_at"))
+               .select("customer_id", F.inline("_at")).where(F.col("frequency") > 0))
+    before = F.lag("rfm_segment").over(Window.partitionBy("customer_id").orderBy("as_of"))
+    return (_with_segments(metrics, ("as_of",)).withColumn("previous_segment", before)
+            .select("as_of", *RFM_COLUMNS, "previous_segment"))
 
 
 def rfm_profile(rfm: DataFrame) -> DataFrame:

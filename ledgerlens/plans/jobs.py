@@ -1,11 +1,12 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw tables, and returns a DataFrame.
 
-Jobs that must write their outputs write under a fresh folder inside the
-shared checkpoint folder of the session and return what they wrote.
+Jobs that must write their outputs keep one folder per extract inside the
+shared checkpoint folder and return what they wrote.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +18,25 @@ from ledgerlens.operators import (
     attribution,
     business,
     campaigns,
+    clusters,
     defects,
     marts,
     metrics,
     profiling,
+    propensity,
     quality,
+    quality_history,
     recommend,
     reporting,
     rfm,
+    uplift,
 )
 from ledgerlens.plans import pipeline
 from ledgerlens.plans import sql_views
 from ledgerlens.plans.layer import CleanLayer
-from ledgerlens.sources.raw import drop_row_id, read_raw
-from ledgerlens.sources.storage import shared_dir, write_table
+from ledgerlens.sources.csv_texts import parse_table
+from ledgerlens.sources.raw import as_raw, drop_row_id, read_raw
+from ledgerlens.sources.storage import materialise, shared_dir, write_table
 from ledgerlens.streaming import customers as customer_merge
 from ledgerlens.streaming import funnel as funnel_stream
 from ledgerlens.streaming import transactions as txn_stream
@@ -152,19 +158,40 @@ def dq_constraints(spark, raw_dir):
     return quality.constraint_violations(layer(spark, raw_dir).tables())
 
 
+def _write_extract(folder: str, tables: dict[str, DataFrame]) -> None:
+    for name, table in tables.items():
+        write_table(drop_row_id(table), f"{folder}/{name}.parquet")
+
+
 def inject_defects(spark, raw_dir):
-    """Plant defects into the raw transactions and merchants; return the ledger of what was planted.
+    """Plant defects into the raw tables; return the ledger of what was planted.
 
     The planted tables and the ledger are written as an extract, which the audit can read like any other.
     """
-    raw = read_raw(spark, raw_dir)
-    planted = defects.inject_defects(raw.transactions, raw.merchants)
     folder = out_dir(spark, raw_dir, "planted")
-    for name, table in zip(("bank_transactions", "merchants", "defect_log"), planted, strict=True):
-        write_table(drop_row_id(table), f"{folder}/{name}.parquet")
+    tables, ledger = defects.plant(read_raw(spark, raw_dir).by_name())
+    _write_extract(folder, tables | {"defect_log": ledger})
     return spark.read.parquet(f"{folder}/defect_log.parquet")
 
 
+def audit_self_test(spark, raw_dir):
+    """Plant every kind of defect in the clean tables, audit them, and compare what was planted with what was found."""
+    L = layer(spark, raw_dir)
+    clean = {"bank_transactions" if name == "transactions" else name: table for name, table in L.tables().items()}
+    landed = F.col("transaction_date").cast("timestamp")  # clean sales no longer say when they landed
+    clean["bank_transactions"] = clean["bank_transactions"].withColumn("ingested_at", landed)
+    folder = out_dir(spark, raw_dir, "self-test")
+    tables, ledger = defects.plant({name: as_raw(table, name) for name, table in clean.items()}, defects.last_two_digits)
+    _write_extract(folder, tables | {"defect_log": ledger})
+    planted = read_raw(spark, folder)
+    return defects.planted_against_found(spark, planted.defect_log, quality.audit_raw_data(planted.by_name()))
+
+
+def quality_over_time(spark, raw_dir):
+    raw = read_raw(spark, raw_dir)
+    return quality_history.quality_over_time(raw.transactions, raw.merchants, raw.campaigns)
+
+
 # -- business questions ----------------------------------------------------------------------
 
 def totals(spark, raw_dir):
@@ -414,6 +441,21 @@ def run_all(spark, raw_dir):
     return pipeline.run_all(spark, raw_dir, out_dir(spark, raw_dir, "run"))
 
 
+def run_for_window(spark, raw_dir, start: dt.date = dt.date(2025, 10, 1), end: dt.date = dt.date(2026, 3, 31)):
+    """Run the whole chain for another business window, by default the winter half-year; count what each job found."""
+    return pipeline.window_report(spark, raw_dir, out_dir(spark, raw_dir, f"run-{start}-{end}"), start, end)
+
+
+def import_csv_extract(spark, raw_dir):
+    """Import the tables delivered as CSV texts, write them as an extract, and return its reporting fact table."""
+    files = spark.read.parquet(f"{raw_dir.rstrip('/')}/csv_extract.parquet")
+    folder = out_dir(spark, raw_dir, "csv-import")
+    names = {"bank_transactions": "transactions"}
+    _write_extract(folder, {name: parse_table(files.where(F.col("dataset") == names.get(name, name)), name) for name in (
+        "customers", "merchants", "campaigns", "bank_transactions", "campaign_interactions")})
+    return fact_transactions(spark, folder)
+
+
 # -- reporting and profiles ------------------------------------------------------------------------------
 
 def report_sample(spark, raw_dir):
@@ -531,6 +573,14 @@ def stream_clean_transactions(spark, raw_dir, monthly: bool = False, max_files_p
     return txn_stream.read_stream_outputs(spark, root)["clean"]
 
 
+def stream_quarantine(spark, raw_dir):
+    """Run the cleaning stream and set its rejected records against those of the batch job."""
+    L = layer(spark, raw_dir)
+    root = out_dir(spark, raw_dir, "stream-quarantine")
+    txn_stream.run_transaction_stream(spark, raw_dir, root, L.customers, L.raw.merchants, L.raw.campaigns).awaitTermination()
+    return txn_stream.against_batch(txn_stream.read_stream_outputs(spark, root)["quarantine"], L.quarantine)
+
+
 def stream_monthly_revenue(spark, raw_dir):
     """Run the cleaning stream with running monthly totals; return the month table."""
     L = layer(spark, raw_dir)
@@ -611,3 +661,53 @@ def sql_campaign_sales(spark, raw_dir):
     """Campaign sales through Spark SQL over the clean layer registered as temporary views."""
     sql_views.register_clean_views(layer(spark, raw_dir))
     return spark.sql(sql_views.CAMPAIGN_SALES_SQL)
+
+
+# -- what customers do next ----------------------------------------------------------------------
+
+def rfm_history(spark, raw_dir):
+    """Scores and segments at every month end of the business window."""
+    L = layer(spark, raw_dir)
+    return rfm.rfm_history(L.transactions, rfm.month_ends(L.start, L.end))
+
+
+def campaign_uplift(spark, raw_dir):
+    L = layer(spark, raw_dir)
+    return uplift.campaign_uplift(L.customers, L.transactions, L.merchants, L.interactions, L.campaigns, L.start, L.end)
+
+
+def _last_month(L: CleanLayer) -> dt.date:
+    """The day before the last month of the business window: what comes after it is the test."""
+    return L.end.replace(day=1) - dt.timedelta(days=1)
+
+
+def recommendation_backtest(spark, raw_dir):
+    """Test the recommendations on the last month of the business window."""
+    L = layer(spark, raw_dir)
+    sales = materialise(L.transactions, "clean-transactions")
+    return recommend.backtest(L.customers, sales, L.merchants, _last_month(L), L.end)
+
+
+def category_propensity(spark, raw_dir):
+    """Write the model and its quality on the last month beside that of the overall shares; return all chances."""
+    L = layer(spark, raw_dir)
+    until, target = _last_month(L), out_dir(spark, raw_dir, "propensity")
+    sales = materialise(propensity.with_category(L.transactions, L.merchants), "categorised-sales")
+    known = sales.where(F.col("transaction_date") <= F.lit(until))
+    model = propensity.fit(known, L.merchants, until)
+    write_table(spark.createDataFrame([(c, s, model.weight) for c, s in model.shares.items()],
+                                      "category string, share double, weight double"), f"{target}/model")
+    later = sales.where(F.col("transaction_date") > F.lit(until)).join(L.customers, "customer_id", "left_semi")
+    # A weight without bound leaves nothing but the overall shares.
+    loss, shares_loss = propensity.mean_losses(known, later, model.shares, (model.weight, 1e12))
+    write_table(spark.createDataFrame([(loss, shares_loss)], "loss double, overall_shares_loss double"), f"{target}/quality")
+    return propensity.probabilities(L.customers, known, model)
+
+
+def customer_clusters(spark, raw_dir):
+    """Write the number of customers per segment and cluster; return each customer's."""
+    target = out_dir(spark, raw_dir, "clusters")
+    write_table(clusters.customer_clusters(layer(spark, raw_dir).rfm), f"{target}/customers")
+    clustered = spark.read.parquet(f"{target}/customers")
+    write_table(clusters.cluster_sizes(clustered), f"{target}/sizes")
+    return clustered

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,16 @@ class CleanLayer:
 
     @property
     def spark(self) -> SparkSession:
-        return self.raw.transactions.sparkSession
+        return SparkSession.active()
+
+    def has(self, table: str) -> bool:
+        """Whether all that ``table`` is made of was delivered."""
+        try:
+            return getattr(self, table) is not None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -129,11 +139,12 @@ class CleanLayer:
         """Materialise the clean tables and segments once, cutting their lineage.
 
         Writes them as tables in the shared checkpoint folder, so a lost
-        executor never forces the cleaning to rerun from the raw extract.
+        executor never forces the cleaning to rerun from the raw extract. Tables
+        whose raw input is missing are left out.
         """
         from ledgerlens.sources.storage import materialise
 
-        for name in ("customers", "merchants", "campaigns", "transactions", "interactions"):
-            self.__dict__[name] = materialise(getattr(self, name), f"clean-{name}")
-        self.__dict__["rfm"] = materialise(self.rfm, "clean-rfm")
+        for name in ("customers", "merchants", "campaigns", "transactions", "interactions", "rfm"):
+            if self.has(name):
+                self.__dict__[name] = materialise(getattr(self, name), f"clean-{name}")
         return self

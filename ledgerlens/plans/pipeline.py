@@ -6,15 +6,18 @@ failure rebuilds the same outputs from the raw tables.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import month_key
-from ledgerlens.operators import anomalies, campaigns, marts, metrics, quality, recommend
+from ledgerlens.functions.vocab import WINDOW_END, WINDOW_START
+from ledgerlens.operators import anomalies, attribution, campaigns, marts, metrics, quality, recommend
 from ledgerlens.plans.layer import CleanLayer
 from ledgerlens.sources.raw import read_raw
 from ledgerlens.sources.storage import write_table
@@ -125,24 +128,38 @@ def read_kpi_document(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(KPI_DOCUMENT_SCHEMA).json(path)
 
 
+def _fact(transactions: DataFrame, customers: DataFrame, merchants: DataFrame, rfm: DataFrame) -> DataFrame:
+    return marts.fact_transactions(transactions, customers, merchants, rfm)
+
+
+def _rfm_summary(transactions: DataFrame, customers: DataFrame, merchants: DataFrame, rfm: DataFrame) -> DataFrame:
+    return marts.rfm_summary(_fact(transactions, customers, merchants, rfm), rfm)
+
+
+# Published table -> its inputs in the clean layer, and what makes it from them.
+MARTS = {
+    "mart_fact_transactions": (("transactions", "customers", "merchants", "rfm"), _fact),
+    "mart_dim_customers": (("customers", "rfm"), marts.dim_customers),
+    "mart_dim_campaigns": (("campaigns",), marts.dim_campaigns),
+    "mart_kpi_summary": (("transactions", "interactions"), marts.kpi_summary),
+    "mart_rfm_summary": (("transactions", "customers", "merchants", "rfm"), _rfm_summary),
+    "mart_monthly_revenue": (("transactions",), marts.monthly_revenue_mart),
+    "mart_category_revenue": (("transactions", "merchants"), marts.category_revenue_mart),
+    "campaign_summary": (("campaigns", "interactions", "transactions"), campaigns.campaign_summary),
+    "merchant_performance": (("transactions", "merchants"), campaigns.merchant_performance),
+    "anomalies": (("transactions", "interactions"), anomalies.detect_anomalies),
+    "recommendations": (("customers", "transactions", "merchants", "interactions", "campaigns"),
+                        recommend.recommendations),
+}
+
+
 def mart_tables(layer: CleanLayer) -> dict[str, DataFrame]:
     """The eleven published tables; a table whose input is missing is left out."""
-    t, c, m, r = layer.transactions, layer.customers, layer.merchants, layer.rfm
-    fact = marts.fact_transactions(t, c, m, r)
-    out = {
-        "mart_fact_transactions": fact,
-        "mart_dim_customers": marts.dim_customers(c, r),
-        "mart_dim_campaigns": marts.dim_campaigns(layer.campaigns),
-        "mart_kpi_summary": marts.kpi_summary(t, layer.interactions),
-        "mart_monthly_revenue": marts.monthly_revenue_mart(t),
-        "mart_category_revenue": marts.category_revenue_mart(t, m),
-        "campaign_summary": campaigns.campaign_summary(layer.campaigns, layer.interactions, t),
-        "merchant_performance": campaigns.merchant_performance(t, m),
-        "anomalies": anomalies.detect_anomalies(t, layer.interactions),
-        "recommendations": recommend.recommendations(c, t, m, layer.interactions, layer.campaigns),
-    }
-    if r.limit(1).count() > 0:
-        out["mart_rfm_summary"] = marts.rfm_summary(fact, r)
+    out = {}
+    for name, (inputs, build) in MARTS.items():
+        if all(layer.has(table) for table in inputs):
+            dated = {"as_of": layer.end} if name == "recommendations" else {}
+            out[name] = build(*[getattr(layer, table) for table in inputs], **dated)
     return out
 
 
@@ -160,18 +177,19 @@ RUN_STEPS = ["audit_raw_data", "clean_transactions", "load_clean_tables", "rfm_s
              "detect_anomalies", "recommendations", "kpi_document", "insight_summary", "publish_marts"]
 
 
-def run_all(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Run the ten steps in order from the raw tables; stop at the first failure.
+def run_all(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet", start: _dt.date = WINDOW_START,
+            end: _dt.date = WINDOW_END, load_gates: bool = True) -> DataFrame:
+    """Run the ten steps in order from the raw tables, all for one business window; stop at the first failure.
 
-    A rejected load counts as a failure. Each step writes its own outputs and
-    replaces earlier ones, so a restart rebuilds everything.
+    A rejected load counts as a failure, unless ``load_gates`` is off: no later step reads the loaded tables. Each
+    step writes its own outputs and replaces earlier ones, so a restart rebuilds everything.
     """
     raw = read_raw(spark, raw_dir, fmt)
-    layer = CleanLayer(raw)
+    layer = CleanLayer(raw, start, end)
     state: dict[str, object] = {}
 
     def audit():
-        report = quality.audit_raw_data(raw.by_name())
+        report = quality.audit_raw_data(raw.by_name(), start, end)
         write_table(report, _path(out_dir, "dq_report"))
         write_table(quality.reconcile_defects(spark.read.parquet(_path(out_dir, "dq_report")), raw.defect_log),
                     _path(out_dir, "dq_reconciliation"))
@@ -183,7 +201,7 @@ def run_all(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet
     def load():
         status = load_clean_tables(layer, _path(out_dir, "warehouse"))
         write_table(status, _path(out_dir, "load_status"))
-        if status.where(F.col("status") != "loaded").limit(1).count():
+        if load_gates and status.where(F.col("status") != "loaded").limit(1).count():
             raise RuntimeError("load rejected: the clean layer violates its constraints")
 
     def rfm():
@@ -205,7 +223,7 @@ def run_all(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet
 
     def recommend_step():
         write_table(recommend.recommendations(layer.customers, layer.transactions, layer.merchants,
-                                              layer.interactions, layer.campaigns), _path(out_dir, "recommendations"))
+                                              layer.interactions, layer.campaigns, end), _path(out_dir, "recommendations"))
 
     def kpis():
         write_kpi_document(build_kpi_document(layer), _path(out_dir, "kpi_document"))
@@ -234,3 +252,25 @@ def run_all(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet
             failed = True
             statuses.append((i, name, "failed"))
     return spark.createDataFrame(statuses, "step int, name string, status string")
+
+
+def window_report(spark: SparkSession, raw_dir: str, out_dir: str, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Run the whole chain for one business window and count what its jobs found: measure, value."""
+    run_all(spark, raw_dir, out_dir, start=start, end=end, load_gates=False)
+    read = lambda name: spark.read.parquet(_path(out_dir, name))
+    sales = read("clean/clean_transactions")
+    given = attribution.attribute_campaigns(sales, read("clean/clean_merchants"), read("clean/campaigns"), start, end)
+    is_basis = lambda basis: F.count_if(F.col("basis") == basis)
+    counted = [
+        read("dq_report").agg(F.coalesce(F.sum(F.when(F.col("issue") == "invalid_date", F.col("count"))), F.lit(0))
+                              .alias("invalid_dates")),
+        sales.agg(F.count(F.lit(1)).alias("clean_transactions")),
+        read("rfm_segments").agg(F.count_if(F.col("rfm_segment") == "At Risk").alias("at_risk_customers")),
+        read("anomalies").agg(F.count(F.lit(1)).alias("anomalies")),
+        given.agg(F.count_if("attributed").alias("attributed_transactions")),
+        read("recommendations").agg(is_basis("recent_activity").alias("recent_customers"),
+                                    is_basis("overall_history").alias("history_customers"),
+                                    is_basis("cold_start").alias("cold_start_customers")),
+    ]
+    rows = [df.unpivot([], df.columns, "measure", "value").withColumn("value", F.col("value").cast("bigint")) for df in counted]
+    return reduce(DataFrame.unionByName, rows)

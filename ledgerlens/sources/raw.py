@@ -68,6 +68,12 @@ def drop_row_id(df: DataFrame) -> DataFrame:
     return df.drop(ROW_ID) if ROW_ID in df.columns else df
 
 
+def as_raw(df: DataFrame, name: str) -> DataFrame:
+    """A table in the columns and types of the raw table ``name``; columns that it lacks are null."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in RAW_SCHEMAS[name]])
+
+
 def _present(text: Column, null_tokens: tuple[str, ...]) -> Column:
     return F.when(text.isin(*null_tokens), F.lit(None)).otherwise(text) if null_tokens else text
 

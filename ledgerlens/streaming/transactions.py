@@ -152,3 +152,10 @@ def read_stream_outputs(spark: SparkSession, out_root: str) -> dict[str, DataFra
     except AnalysisException:
         pass
     return out
+
+
+def against_batch(streamed: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rejected rows of the stream and of the batch job per distinct record and reason, 0 where one has none."""
+    sides = streamed.withColumn("_streamed", F.lit(1)).unionByName(batch.withColumn("_streamed", F.lit(0)))
+    return sides.groupBy("transaction_id", "ingested_at", "raw_date", "reason").agg(
+        F.sum("_streamed").alias("stream_rows"), F.sum(1 - F.col("_streamed")).alias("batch_rows"))

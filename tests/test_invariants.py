@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import business, campaigns, defects, marts, quality, recommend
 from ledgerlens.plans.layer import CleanLayer
-from ledgerlens.sources.raw import drop_row_id
 
 
 @pytest.fixture(scope="module")
@@ -84,10 +83,7 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
 
 def test_planted_defects_are_all_detected(spark, small_dir):
     L = CleanLayer.from_path(spark, small_dir)
-    txn, merchants, ledger = defects.inject_defects(L.raw.transactions, L.raw.merchants, rate=0.01)
-    tables = dict(L.raw.by_name())
-    tables["bank_transactions"] = drop_row_id(txn)
-    tables["merchants"] = merchants
+    tables, ledger = defects.plant(L.raw.by_name())
     recon = quality.reconcile_defects(quality.audit_raw_data(tables), ledger).collect()
     planted = {r["defect_type"]: r for r in recon if r["planted"] > 0}
     assert set(planted) == {"negative_amount", "extreme_value", "bad_date", "orphan_fk", "missing_value",

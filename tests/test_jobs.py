@@ -111,6 +111,6 @@ def test_planted_tables_hold_what_the_ledger_says(spark, small_dir):
     ledger = {r["defect_type"]: r["count"] for r in jobs.inject_defects(spark, small_dir).groupBy("defect_type").count().collect()}
     folder = jobs.out_dir(spark, small_dir, "planted")
     sales = read_table(spark, f"{folder}/bank_transactions.parquet", "bank_transactions")
-    assert sales.where("transaction_date = '2026-04-31'").count() >= ledger["bad_date"] > 0
-    assert sales.where("merchant_id = 'M_PLANTED'").count() >= ledger["orphan_fk"] > 0
+    assert sales.where("transaction_date = '2026-02-30'").count() >= ledger["bad_date"] > 0
+    assert sales.where("merchant_id = 'M9999999' or campaign_id = 'CMP999999'").count() >= ledger["orphan_fk"] > 0
     assert sales.where("transaction_amount < 0").count() >= ledger["negative_amount"] > 0
