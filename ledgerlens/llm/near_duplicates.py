@@ -5,17 +5,19 @@ text; empty bins borrow from a full one that every text tries in the same order.
 a band of bins share a bucket. Within a bucket only star edges from its best-connected texts are
 candidates, and full shingle sets confirm each of them. Stars are drawn again between parts that
 are still apart until no bucket holds an untried pair of them, so no link between parts is lost.
+Small parity sketches prove most pairs of drifted copies too far apart before their sets are fetched.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.hashing import BASE, mix, shingle_hashes, word_hashes
@@ -26,6 +28,8 @@ BANDS, BAND_BINS = 64, 8
 BINS = BANDS * BAND_BINS
 #: Hubs per bucket when stars are drawn again; each further round takes so many times as many.
 HUBS = 8
+#: 64-bit words in a parity sketch.
+SKETCH_WORDS = 8
 
 
 @lru_cache(maxsize=256)
@@ -61,6 +65,13 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix(total).view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Every shingle flips one bit; two sets differ in at least as many shingles as their sketches in bits."""
+    bits = SKETCH_WORDS * 64
+    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _digest(shingles: np.ndarray) -> bytes | None:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
@@ -70,19 +81,20 @@ def _shingles(text: str | None, size: int) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame, size: int) -> DataFrame:
-    """Each row's set size, a digest of its set (null if empty) and its bucket keys."""
+    """Each row's set size, a digest of its set (null if empty), its bucket keys and its sketch."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 own = _shingles(text, size)
-                rows.append((len(own), _digest(own), band_keys(own) if len(own) else None))
+                rows.append((len(own), _digest(own), *((band_keys(own), parity_sketch(own)) if len(own) else (None, None))))
             yield pd.DataFrame({"id": batch["id"], **{
                 name: pd.Series([row[k] for row in rows], dtype=kind)
-                for k, (name, kind) in enumerate((("n_shingles", "int64"), ("digest", object), ("keys", object)))}})
+                for k, (name, kind) in enumerate((("n_shingles", "int64"), ("digest", object), ("keys", object),
+                                                  ("sketch", object)))}})
 
-    return documents.mapInPandas(sign, "id long, n_shingles long, digest binary, keys array<long>")
+    return documents.mapInPandas(sign, "id long, n_shingles long, digest binary, keys array<long>, sketch array<long>")
 
 
 def _shingle_sets(documents: DataFrame, size: int) -> DataFrame:
@@ -133,7 +145,14 @@ def _pair(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _parts(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _may_link(percent: int) -> Column:
+    """False only if the sketches of a node and a hub prove that they share less than ``percent`` of their union."""
+    differing = reduce(add, (F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("hub_sketch")[k]))
+                             for k in range(SKETCH_WORDS)))
+    return differing * (100 + percent) <= (F.col("n_shingles") + F.col("hub_n_shingles")) * (100 - percent)
+
+
+def _parts(buckets: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Connected parts of all nodes (node, part) under the links between nodes that share a bucket.
 
     ``buckets`` has bucket, node and ``met``, how many others the node meets over all its buckets. The
@@ -143,25 +162,28 @@ def _parts(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = (buckets.join(hub, "bucket").where("hub.node != node").groupBy("node").agg(F.max("hub").alias("hub"))
              .select(*_pair("node", "hub.node")).distinct())
     parts = buckets.select("node").distinct().withColumn("part", F.col("node"))
-    tried, hubs = None, HUBS
+    order = Window.partitionBy("bucket").orderBy(F.desc("met"), "node")
+    hub_columns = {"node": "hub", **{c: f"hub_{c}" for c in ("met", "part", "n_shingles", "sketch")}}
+    behind = (F.col("met") < F.col("hub_met")) | ((F.col("met") == F.col("hub_met")) & (F.col("node") > F.col("hub")))
+    tried, done, hubs, largest = None, 0, HUBS, None
     while True:
         pairs = materialise(pairs, "pairs")
         tried = pairs if tried is None else tried.union(pairs)
         parts = _merge(parts, materialise(_confirmed(pairs, sets, percent), "links"))
+        if largest and done >= largest:
+            return parts
         apart = buckets.join(parts, "node")
         split = (apart.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                             F.count("*").alias("size")).where("low != high and size > 2"))
-        apart = materialise(apart.join(split.select("bucket", "size"), "bucket"), "apart")
+                                             F.count("*").alias("size")).where("low != high"))
+        apart = materialise(apart.join(split.select("bucket", "size"), "bucket").join(sketches, "node"), "apart")
         if not (largest := apart.agg(F.max("size")).first()[0]):
             return parts
-        order = Window.partitionBy("bucket").orderBy(F.desc("met"), "node")
+        # A bucket keeps its order, so each round takes the hubs after those of the last, with the nodes behind them.
         chosen = (apart.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs)
-                  .select("bucket", F.col("node").alias("hub"), F.col("part").alias("hub_part")))
-        pairs = (apart.join(chosen, "bucket").where("part != hub_part").select(*_pair("node", "hub")).distinct()
-                 .join(tried, ["a", "b"], "left_anti"))
-        if hubs >= largest * HUBS:  # every pair of the last round's parts was tried
-            return parts
-        hubs *= HUBS
+                  .where(F.col("rank") > done).select("bucket", *(F.col(c).alias(x) for c, x in hub_columns.items())))
+        pairs = (apart.join(chosen, "bucket").where((F.col("part") != F.col("hub_part")) & behind & _may_link(percent))
+                 .select(*_pair("node", "hub")).distinct().join(tried, ["a", "b"], "left_anti"))
+        buckets, done, hubs = apart.select("bucket", "node", "met"), hubs, hubs * HUBS
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id",
@@ -178,7 +200,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_
     signed = materialise(_signatures(rows, size), "signatures")
     # Equal sets are one node from here on, named by their smallest id, however many documents have them.
     nodes = materialise(signed.where("digest is not null and id is not null").groupBy("digest")
-                        .agg(F.min("id").alias("node"), F.first("keys").alias("keys")), "nodes")
+                        .agg(F.min("id").alias("node"),
+                             *(F.first(c).alias(c) for c in ("keys", "n_shingles", "sketch"))), "nodes")
     members = nodes.select("node", F.explode("keys").alias("bucket")).distinct()
     buckets = materialise(members.withColumn("others", F.count("*").over(Window.partitionBy("bucket")))
                           .where("others > 1"), "buckets")
@@ -186,7 +209,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_
     texts = rows.join(met.select(F.col("node").alias("id")), "id", "left_semi")
     sets = materialise(_shingle_sets(texts, size).join(nodes.select("digest", "node"), "digest")
                        .dropDuplicates(["digest"]), "shingle-sets")
-    parts = _parts(materialise(buckets.join(met, "node").drop("others"), "buckets"), sets, percent)
+    parts = _parts(materialise(buckets.join(met, "node").drop("others"), "buckets"),
+                   nodes.select("node", "n_shingles", "sketch"), sets, percent)
 
     smallest = parts.groupBy("part").agg(F.min("node").alias("component_id"))
     component = materialise(nodes.select("digest", "node").join(parts.join(smallest, "part"), "node", "left")

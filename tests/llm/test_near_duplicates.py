@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from ledgerlens.llm.near_duplicates import near_duplicates
+from ledgerlens.llm.near_duplicates import near_duplicates, parity_sketch
 
 
 def brute_force(rows, size, percent=80):
@@ -59,6 +60,38 @@ def test_equals_all_pairs(spark, rows, size):
     assert got == brute_force(rows, size)
 
 
+def test_link_between_texts_that_prefer_other_hubs(spark):
+    """Made-up pairs of linked texts, each of which also resembles several others that it isn't linked with."""
+    pick = random.Random(5)
+
+    def altered(text, start, changes):
+        copy = list(text)
+        for k in range(changes):
+            copy[start + 2 * k] = f"new{pick.randrange(10 ** 9)}"
+        return copy
+
+    texts = []
+    for _ in range(25):
+        one = [f"w{pick.randrange(10 ** 6)}" for _ in range(100)]
+        other = altered(one, 0, 4)
+        texts += [one, other]
+        for near, start in ((one, 20), (other, 60)):
+            crowd = altered(near, start, 8)
+            texts += [altered(crowd, 10, k) for k in range(4)]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, 2)
+
+
+def test_sketches_differ_no_more_than_the_sets():
+    """The bound by which pairs are passed over holds for made-up sets of any overlap."""
+    random_hashes = np.random.default_rng(3).integers(0, 1 << 63, 4000, dtype=np.uint64)
+    for size, shift in ((1, 0), (1, 1), (50, 5), (300, 40), (3000, 900)):
+        one, other = random_hashes[:size], random_hashes[shift:shift + size]
+        flipped = parity_sketch(one) ^ parity_sketch(other)
+        assert sum(int(x).bit_count() for x in flipped.view(np.uint64)) <= len(np.setxor1d(one, other))
+
+
 def test_no_rows(spark):
     """An empty table gives an empty one."""
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
