@@ -25,9 +25,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates, by runs of five words."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row of each group of near duplicates, by runs of five words: that of smallest id, null ids last.
+
+    Ids may repeat or be null, so rows are told apart by numbers, which are written so that they stay the same.
+    """
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, doc_id="_row").select("_row", "component_id")
+    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row")).alias("first")))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,18 @@ def test_stages_on_odd_documents(spark, odd_dir):
     assert last.where("not exact").count() == 0 and last.count() == counts[4]
 
 
+def test_one_row_of_each_text(spark):
+    """Made-up rows: of copies one row stays, that of smallest id; an id's other texts and texts without words stay."""
+    rows = [(7, "a b c d e f"), (7, "a b c d e f"), (4, "g h i j k l"), (9, "g h i j k l"), (9, "m n o p q r"),
+            (None, "m n o p q r"), (None, "s t u v w x"), (None, "s t u v w x"), (None, None), (None, None), (2, "")]
+    for table in (rows, rows[::-1]):
+        docs = spark.createDataFrame(table, "doc_id long, text string").repartition(3)
+        kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+        assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
+            (7, "a b c d e f"), (4, "g h i j k l"), (9, "m n o p q r"), (None, "s t u v w x"), (None, None), (None, None),
+            (2, "")]))
+
+
 def test_no_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
