@@ -21,8 +21,8 @@ CODE, FILTERS = 8, 24
 HALF = 128
 #: Halves whose filter answers are in memory at once.
 HALVES_AT_ONCE = 256
-#: At most so many labelled documents, and so many characters of each, are used to fit the model.
-TRAINING_DOCUMENTS, TRAINING_CHARS = 2500, 4000
+#: At most so many labelled documents are used to fit the model, each with its whole text.
+TRAINING_DOCUMENTS = 2500
 #: From this probability on a text counts as good.
 GOOD = 0.3
 
@@ -82,13 +82,16 @@ class QualityNetwork:
         flow = np.broadcast_to(error * w["out"][:FILTERS] / len(chunks), chunks.shape).copy()
         flow[chunks.argmax(0), np.arange(FILTERS)] += error * w["out"][FILTERS:]
         flow[chunks <= 0] = 0
-        raw = np.frombuffer(text + bytes(WIDTH + STEP), np.uint8)
-        seen = raw[np.minimum(where[..., None] + np.arange(WIDTH), len(raw) - 1)]  # chunk, filter, byte
-        codes = w["codes"][seen].reshape(*where.shape, -1)
-        into["filters"] += np.einsum("cf,cfk->kf", flow, codes)
         into["shift"] += flow.sum(0)
-        back = (flow[..., None] * w["filters"].T).reshape(-1, CODE)
-        np.add.at(into["codes"], seen.ravel(), back)
+        raw = np.frombuffer(text + bytes(WIDTH + STEP), np.uint8)
+        for at in range(0, len(chunks), HALVES_AT_ONCE):
+            some = flow[at:at + HALVES_AT_ONCE]
+            places = where[at:at + HALVES_AT_ONCE, :, None] + np.arange(WIDTH)  # chunk, filter, byte
+            seen = raw[np.minimum(places, len(raw) - 1)]
+            codes = w["codes"][seen].reshape(*some.shape, -1)
+            into["filters"] += np.einsum("cf,cfk->kf", some, codes)
+            back = (some[..., None] * w["filters"].T).reshape(-1, CODE)
+            np.add.at(into["codes"], seen.ravel(), back)
 
     def fit(self, texts: list[bytes], labels: list[int], epochs: int = 10, batch: int = 16, rate: float = 0.01) -> None:
         """Minimise the log loss by Adam over shuffled batches; the same rows give the same weights."""
@@ -116,7 +119,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityNetwork:
-    """Fit a network on a bounded sample of the labelled documents that aren't held out.
+    """Fit a network on the whole texts of a bounded number of labelled documents that aren't held out.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; other rows are passed over). The sample is the labels of
     smallest id hash. Without labelled documents the network keeps its first weights and tells nothing.
@@ -124,7 +127,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityNetwork:
     learnt = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    texts = documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, TRAINING_CHARS).alias("text"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = sorted((r["doc_id"], r["text"], r["quality"]) for r in
                   texts.join(F.broadcast(learnt), "doc_id").limit(2 * TRAINING_DOCUMENTS).collect())
     network = QualityNetwork()

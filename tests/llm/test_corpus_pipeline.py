@@ -3,7 +3,7 @@
 import corpus_pipeline
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.quality_model import document_quality
+from ledgerlens.llm.quality_model import document_quality, fit_quality
 
 
 def test_held_out_accuracy(spark, small_dir):
@@ -16,6 +16,15 @@ def test_held_out_accuracy(spark, small_dir):
     assert row[0] > 0.93 and row[1] > 0.97
 
 
+def test_learns_from_whole_texts(spark):
+    """Made-up texts that begin alike and turn bad only after thousands of characters are told apart."""
+    begin = "the harbour was quiet and the boats came home before the rain " * 80
+    good, bad = begin + "they ate bread and slept " * 80, begin + "#### $$$$ @@@@ %%%% !!!! " * 80
+    docs = spark.createDataFrame([(i, bad if i % 2 else good) for i in range(200)], "doc_id long, text string")
+    network = fit_quality(docs, docs.selectExpr("doc_id", "1 - doc_id % 2 as quality"))
+    assert network.score(good) > 0.8 and network.score(bad) < 0.2
+
+
 def test_stages_on_odd_documents(spark, odd_dir):
     """Nulls pass; all stages but the last keep the columns; each removes or covers only what it is for."""
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
