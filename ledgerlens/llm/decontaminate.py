@@ -2,11 +2,13 @@
 
 Fixed masks pick some of the words in a short span and ignore the others, so a span still hashes
 alike when ignored words were substituted. Documents and benchmark items that share such a hash are
-laid over each other there, and the overlap counts if enough of its words agree.
+laid over each other there, and the overlap counts if enough of its words agree. Items too short for
+a mask must stand in the text word for word. In scripts without spaces every character is a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -27,6 +29,12 @@ OVERLAP_WORDS, AGREEMENT = 13, 0.8
 INDEX_CHARS = 16_000_000
 #: Seed hits laid over each other at once.
 HITS_AT_ONCE = 1_000_000
+#: Letters of scripts written without spaces: Thai to Burmese, Khmer, Tai, kana, Yi and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3005-\u3007\u3040-\u312f\u31a0-\u31ff"
+                      "\u3400-\u4dbf\u4e00-\u9fff\ua000-\ua4cf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+#: Spaces, quotes, dashes and stops outside ASCII, which end words too.
+MARKS = re.compile("[\u00a0\u00a1\u00ab\u00b7\u00bb\u00bf\u060c\u061b\u061f\u06d4\u0964\u0965\u2000-\u200b\u2010-\u205e"
+                   "\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 #: A seed's top 20 bits tell at once that most seeds are in no item.
 _TOP = np.uint64(44)
 
@@ -41,7 +49,10 @@ class Overlap(NamedTuple):
 
 
 def _words(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").lower().encode(), PUNCTUATION)
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", MARKS.sub(" ", text))
+    return word_hashes(text.encode(), PUNCTUATION)
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -59,9 +70,11 @@ class SeedIndex:
     def __init__(self, items: list[tuple[int, str | None]]):
         self.ids = [item for item, _ in items]
         self.words = [_words(text) for _, text in items]
+        short = {len(words) for words in self.words if 0 < len(words) < len(MASKS[0])}
+        self.masks = [*MASKS, *("1" * n for n in sorted(short))]
         self.seeds = []
-        for mask in MASKS:
-            hashes = [_seeds(words, mask) for words in self.words]
+        for mask in self.masks:
+            hashes = [_seeds(words if mask in MASKS or len(words) == len(mask) else words[:0], mask) for words in self.words]
             sizes = [len(x) for x in hashes]
             every = np.concatenate([*hashes, np.zeros(0, np.uint64)])
             item = np.repeat(np.arange(len(items)), sizes)
@@ -74,7 +87,7 @@ class SeedIndex:
     def _shifts(self, words: np.ndarray) -> set[tuple[int, int]]:
         """Items and the shifts of text against item at which a seed agrees."""
         found: set[tuple[int, int]] = set()
-        for mask, (maybe, hashes, item, place) in zip(MASKS, self.seeds, strict=True):
+        for mask, (maybe, hashes, item, place) in zip(self.masks, self.seeds, strict=True):
             seeds = _seeds(words, mask)
             at = np.flatnonzero(maybe[seeds >> _TOP])
             first, last = np.searchsorted(hashes, seeds[at]), np.searchsorted(hashes, seeds[at], "right")
@@ -84,6 +97,8 @@ class SeedIndex:
                 ends = np.cumsum(counts[:n])
                 entry = np.repeat(first[:n] - ends + counts[:n], counts[:n]) + np.arange(ends[-1])
                 pairs = np.stack([item[entry], np.repeat(at[:n], counts[:n]) - place[entry]], 1)
+                if mask not in MASKS:  # the item's first copy is as good as any
+                    pairs = pairs[np.unique(pairs[:, 0], return_index=True)[1]]
                 at, first, counts = at[n:], first[n:], counts[n:]
                 found.update(map(tuple, pairs.tolist()))
         return found
@@ -128,8 +143,9 @@ def _overlaps(text: Column, shared: Broadcast) -> Column:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id") -> DataFrame:
     """One row for each document row and benchmark item that overlap, with the overlap's place and agreement.
 
-    The documents' other columns are kept. Texts of fewer words than a mask (ten), null and empty ones
-    overlap with nothing; a document or an item that occurs twice is reported each time.
+    The documents' other columns are kept. Items of fewer words than a mask (ten) overlap only where all
+    their words stand in a row, be it a single common word. Texts without words overlap with nothing; a document or an
+    item that occurs twice is reported each time.
     """
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (text, *Overlap._fields)]
     found = [documents.select(*others, F.explode(_overlaps(F.col(text), shared)).alias("_leak"))
