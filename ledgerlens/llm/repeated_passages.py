@@ -18,10 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.hashing import mix, powers, prefix_sums, window_hashes
+from ledgerlens.operators.joins import repeated
 from ledgerlens.sources.storage import materialise
 
 #: An anchor's gram is this share of a stretch.
@@ -172,8 +173,8 @@ def _stretches(cuts: DataFrame, size: int) -> DataFrame:
                                     "one": one.view(np.int64), "two": two.view(np.int64)})
 
     every = cuts.mapInPandas(hashes, "document long, first long, copies long, one long, two long")
-    return (every.withColumn("times", F.count("*").over(Window.partitionBy("one", "two")))
-            .where("times > 1 and copies = 1").select("document", "first", F.col("first").alias("last")))
+    return (repeated(every, ["one", "two"], "times").where("copies = 1")
+            .select("document", "first", F.col("first").alias("last")))
 
 
 def repeated_spans(documents: DataFrame, size: int = 400, sorted_together: int = SORTED_TOGETHER) -> DataFrame:

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.storage import materialise
+
 # Buckets that rows with a NULL join key are scattered over in a shuffle join.
 SPREAD_BUCKETS = 4096
+# A key that more than one in so many rows carries is frequent; there are never more such keys than this.
+FREQUENT_SHARE = 10_000
 
 
 def scattered(key: Column, spread_by: list[str]) -> Column:
@@ -40,3 +44,17 @@ def lookup(fact: DataFrame, table: DataFrame, key: str, spread_by: list[str],
         right = right.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         on.append("_copy")
     return marked.join(right, on, "left").drop(*on)
+
+
+def repeated(rows: DataFrame, keys: list[str], times: str) -> DataFrame:
+    """The rows whose ``keys`` occur more than once, with how often, as ``times``.
+
+    Counts are summed before the shuffle. Rows of frequent keys then get theirs from a broadcast table where they
+    are, so no task has to take all rows of one key.
+    """
+    counts = materialise(rows.groupBy(*keys).agg(F.count("*").alias(times)).where(F.col(times) > 1), "key-counts")
+    total = counts.agg(F.sum(times)).first()[0] or 0
+    is_frequent = F.col(times) * FREQUENT_SHARE > total
+    frequent = F.broadcast(counts.where(is_frequent))
+    others = rows.join(frequent, keys, "left_anti").join(counts.where(~is_frequent), keys)
+    return rows.join(frequent, keys).unionByName(others)
