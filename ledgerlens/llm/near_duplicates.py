@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.hashing import BASE, mix, shingle_hashes, word_hashes
+from ledgerlens.operators.joins import repeated
 from ledgerlens.sources.storage import materialise
 
 #: Two texts of similarity 0.8 miss all 64 bands of 8 bins once in 100,000 times.
@@ -141,6 +142,12 @@ def _merge(parts: DataFrame, links: DataFrame) -> DataFrame:
     return parts
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The buckets of several nodes: bucket, node and ``others``, the bucket's size."""
+    members = materialise(nodes.select("node", F.explode("keys").alias("bucket")).distinct(), "members")
+    return repeated(members, ["bucket"], "others")
+
+
 def _pair(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
@@ -202,9 +209,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_
     nodes = materialise(signed.where("digest is not null and id is not null").groupBy("digest")
                         .agg(F.min("id").alias("node"),
                              *(F.first(c).alias(c) for c in ("keys", "n_shingles", "sketch"))), "nodes")
-    members = nodes.select("node", F.explode("keys").alias("bucket")).distinct()
-    buckets = materialise(members.withColumn("others", F.count("*").over(Window.partitionBy("bucket")))
-                          .where("others > 1"), "buckets")
+    buckets = materialise(_shared_buckets(nodes), "buckets")
     met = buckets.groupBy("node").agg(F.sum("others").alias("met"))
     texts = rows.join(met.select(F.col("node").alias("id")), "id", "left_semi")
     sets = materialise(_shingle_sets(texts, size).join(nodes.select("digest", "node"), "digest")

@@ -6,7 +6,8 @@ import re
 import numpy as np
 import pytest
 
-from ledgerlens.llm.near_duplicates import near_duplicates, parity_sketch
+from ledgerlens.llm.near_duplicates import _shared_buckets, near_duplicates, parity_sketch
+from pyspark.sql import functions as F
 
 
 def brute_force(rows, size, percent=80):
@@ -92,6 +93,14 @@ def test_sketches_differ_no_more_than_the_sets():
         assert sum(int(x).bit_count() for x in flipped.view(np.uint64)) <= len(np.setxor1d(one, other))
 
 
+def test_large_bucket_stays_spread(spark):
+    """A bucket that every text is in gets its size without one task taking all of it."""
+    nodes = spark.range(2000).selectExpr("id as node", "array(7L, -id - 1) as keys")
+    buckets = _shared_buckets(nodes)
+    assert buckets.groupBy("bucket", "others").count().collect() == [(7, 2000, 2000)]
+    assert max(r["count"] for r in buckets.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
 def test_no_rows(spark):
     """An empty table gives an empty one."""
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
