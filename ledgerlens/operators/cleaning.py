@@ -38,18 +38,27 @@ def nulls_last(col: str) -> list[Column]:
     return [F.col(col).isNull(), F.col(col)]
 
 
-def first_per_key(df: DataFrame, key: str, order: list[Column], keep: list[str]) -> DataFrame:
+def ties(df: DataFrame, others: list[str]) -> list[Column]:
+    """What decides between copies that the delivery rules leave equal: their place in the delivered files.
+
+    A place is two numbers, so a job still reads and shuffles only the columns it uses. Tables without a row
+    identity fall back on their ``others``.
+    """
+    if ROW_ID in df.columns:
+        return [F.xxhash64(f"{ROW_ID}.file"), F.col(f"{ROW_ID}.pos")]
+    return [F.col(c) for c in others]
+
+
+def first_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """One row per ``key``: the row whose ``order`` tuple is smallest.
 
     Each order column sorts ascending with NULL first; wrap a column with
-    ``nulls_last`` to reverse that. Ties on ``order`` fall to the kept values
-    themselves, so the choice is deterministic. The key's 64-bit hash leads the
+    ``nulls_last`` to reverse that. The key's 64-bit hash leads the
     partition key: equal keys share it, and it gives the sort a prefix that
     tells rows apart where ids share long common beginnings.
     """
-    tie_break = [F.col(c) for c in keep if c != key]
-    w = Window.partitionBy(F.xxhash64(key), F.col(key)).orderBy(*order, *tie_break)
-    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).select(keep)
+    w = Window.partitionBy(F.xxhash64(key), F.col(key)).orderBy(*order)
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
 # -- customers -----------------------------------------------------------------
@@ -63,13 +72,25 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     """
     filled = customers.withColumn("income_band", F.coalesce("income_band", F.lit(UNKNOWN)))
     rest = [c for c in CLEAN_CUSTOMER_COLUMNS if c not in ("customer_id", "income_band", "city")]
-    order = [F.col("updated_at"), F.col("income_band"), *nulls_last("city"), *[F.col(c) for c in rest]]
-    if ROW_ID in customers.columns:
-        order.append(F.col(ROW_ID))
-    first = first_per_key(filled, "customer_id", order, CLEAN_CUSTOMER_COLUMNS)
+    order = [F.col("updated_at"), F.col("income_band"), *nulls_last("city"), *ties(customers, rest)]
+    first = first_per_key(filled, "customer_id", order)
     return first.withColumn("customer_since", strict_date("customer_since")).select(CLEAN_CUSTOMER_COLUMNS)
 
 
+def home_cities(customers: DataFrame) -> DataFrame:
+    """The city of each customer's first version, from raw or clean customers: customer_id, _home_city.
+
+    As an aggregate it is known to hold a customer once, so Catalyst drops the join with it where no one reads
+    the city.
+    """
+    order = [F.col(c) for c in ("updated_at",) if c in customers.columns]
+    if "income_band" in customers.columns:
+        order.append(F.coalesce("income_band", F.lit(UNKNOWN)))
+    keys = [k.alias(f"k{i}") for i, k in enumerate([*order, F.col("city").isNull()])]
+    return (customers.groupBy("customer_id").agg(F.min(F.struct(*keys, "city")).alias("_first"))
+            .select("customer_id", F.col("_first.city").alias("_home_city")))
+
+
 # -- merchants -----------------------------------------------------------------
 
 def clean_merchants(merchants: DataFrame) -> DataFrame:
@@ -90,13 +111,10 @@ def key_set(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 
 def first_transaction_copies(transactions: DataFrame) -> DataFrame:
-    """The first copy of each transaction id: earliest ingestion, then smallest amount (NULL last)."""
-    keep = [c for c in transactions.columns]
-    others = [c for c in keep if c not in ("transaction_id", "ingested_at", "transaction_amount", ROW_ID)]
-    order = [F.col("ingested_at"), *nulls_last("transaction_amount"), *[F.col(c) for c in others]]
-    if ROW_ID in transactions.columns:
-        order.append(F.col(ROW_ID))
-    return first_per_key(transactions, "transaction_id", order, keep)
+    """The first copy of each transaction id: earliest ingestion, then smallest amount (NULL last), then place."""
+    others = [c for c in transactions.columns if c not in ("transaction_id", "ingested_at", "transaction_amount")]
+    order = [F.col("ingested_at"), *nulls_last("transaction_amount"), *ties(transactions, others)]
+    return first_per_key(transactions, "transaction_id", order)
 
 
 def tag_transactions(
@@ -114,10 +132,9 @@ def tag_transactions(
     NULL campaign ids instead of sending them to one join partition.
     """
     first = first_transaction_copies(transactions).withColumn("_date", strict_date("transaction_date"))
-    ids = ["transaction_id", ROW_ID] if ROW_ID in first.columns else ["transaction_id"]
-    with_merchant = lookup(first, key_set(merchants, "merchant_id", "_m_ok"), "merchant_id", ids,
+    with_merchant = lookup(first, key_set(merchants, "merchant_id", "_m_ok"), "merchant_id", ["transaction_id"],
                            copies=HOT_MERCHANT_COPIES)
-    both = lookup(with_merchant, key_set(campaigns, "campaign_id", "_c_ok"), "campaign_id", ids)
+    both = lookup(with_merchant, key_set(campaigns, "campaign_id", "_c_ok"), "campaign_id", ["transaction_id"])
     amount = F.col("transaction_amount")
     reason = (
         F.when(~in_window(F.col("_date"), start, end), F.lit("invalid_date"))
@@ -128,16 +145,15 @@ def tag_transactions(
     return both.withColumn(REASON, reason).drop("_m_ok", "_c_ok")
 
 
-def finish_transactions(accepted: DataFrame, customers_clean: DataFrame) -> DataFrame:
+def finish_transactions(accepted: DataFrame, customers: DataFrame) -> DataFrame:
     """Backfill a missing city from the customer's home city, recompute campaign flags, type columns.
 
     Only rows without a city probe the customer table; the rest pass the join
     with a NULL probe, scattered, so they match nothing and skew nothing.
+    ``customers`` may be raw or clean.
     """
-    home = customers_clean.select("customer_id", F.col("city").alias("_home_city"))
     probe = F.when(F.col("city").isNull(), F.col("customer_id"))
-    ids = ["transaction_id", ROW_ID] if ROW_ID in accepted.columns else ["transaction_id"]
-    rows = (lookup(accepted, home, "customer_id", ids, fact_key=probe)
+    rows = (lookup(accepted, home_cities(customers), "customer_id", ["transaction_id"], fact_key=probe)
             .withColumn("city", F.coalesce("city", "_home_city", F.lit(UNKNOWN))).drop("_home_city"))
     has_campaign = F.col("campaign_id").isNotNull()
     return rows.select(
@@ -153,7 +169,7 @@ def finish_transactions(accepted: DataFrame, customers_clean: DataFrame) -> Data
 
 def clean_transactions(
     transactions: DataFrame,
-    customers_clean: DataFrame,
+    customers: DataFrame,
     merchants: DataFrame,
     campaigns: DataFrame,
     start: _dt.date = WINDOW_START,
@@ -161,7 +177,7 @@ def clean_transactions(
 ) -> DataFrame:
     """One valid row per transaction id: dedup, date window, amount, known keys, city, flags."""
     tagged = tag_transactions(transactions, merchants, campaigns, start, end)
-    return finish_transactions(tagged.where(F.col(REASON).isNull()), customers_clean)
+    return finish_transactions(tagged.where(F.col(REASON).isNull()), customers)
 
 
 def quarantine_transactions(transactions: DataFrame, tagged: DataFrame) -> DataFrame:
@@ -202,18 +218,20 @@ def repair_funnel(df: DataFrame, cascade: bool = False) -> DataFrame:
     return df.withColumns({k: v.cast("int") for k, v in flags.items()})
 
 
+def first_interaction_copies(interactions: DataFrame) -> DataFrame:
+    """The first copy of each interaction id: earliest ingestion, then smallest customer id, then place."""
+    others = [c for c in CLEAN_INTERACTION_COLUMNS if c not in ("interaction_id", "customer_id")]
+    order = [F.col("ingested_at"), F.col("customer_id"), *ties(interactions, others)]
+    return first_per_key(interactions, "interaction_id", order)
+
+
 def clean_interactions(interactions: DataFrame, customers: DataFrame, campaigns: DataFrame,
                        cascade: bool = False) -> DataFrame:
     """First copy per interaction id, known customers and campaigns only, repaired funnel.
 
     ``customers`` may be raw or clean: membership by id is the same.
     """
-    others = [c for c in CLEAN_INTERACTION_COLUMNS if c not in ("interaction_id", "customer_id")]
-    order = [F.col("ingested_at"), F.col("customer_id"), *[F.col(c) for c in others]]
-    if ROW_ID in interactions.columns:
-        order.append(F.col(ROW_ID))
-    first = first_per_key(interactions, "interaction_id", order, CLEAN_INTERACTION_COLUMNS)
-    known = (first
+    known = (first_interaction_copies(interactions)
              .join(customers.select("customer_id").where(F.col("customer_id").isNotNull()), "customer_id", "left_semi")
              .join(campaigns.select("campaign_id").where(F.col("campaign_id").isNotNull()), "campaign_id", "left_semi"))
     typed = known.withColumn("interaction_date", strict_date("interaction_date"))

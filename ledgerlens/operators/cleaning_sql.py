@@ -15,13 +15,7 @@ SELECT interaction_id, customer_id, campaign_id, interaction_date, channel, i0 A
 FROM i_flags""")
 
 QUARANTINE_SQL = with_clean_layer("""
-SELECT transaction_id, ingested_at, raw_date, reason FROM (
-  SELECT transaction_id, ingested_at, transaction_date AS raw_date, 'duplicate_id' AS reason,
-         row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, transaction_amount NULLS LAST,
-           customer_id NULLS FIRST, merchant_id NULLS FIRST, campaign_id NULLS FIRST, transaction_date NULLS FIRST,
-           payment_channel NULLS FIRST, city NULLS FIRST, is_campaign_transaction NULLS FIRST,
-           discount_amount NULLS FIRST) AS rn
-  FROM bank_transactions) WHERE rn > 1
+SELECT transaction_id, ingested_at, transaction_date AS raw_date, 'duplicate_id' AS reason FROM t_copies WHERE rn > 1
 UNION ALL
 SELECT transaction_id, ingested_at, transaction_date, reason FROM t_reason WHERE reason IS NOT NULL""")
 

@@ -19,6 +19,7 @@ from ledgerlens.operators.business import (
     totals,
     with_previous,
 )
+from ledgerlens.operators.narrative import narrative
 
 
 def kpi_totals(transactions: DataFrame) -> DataFrame:
@@ -114,41 +115,22 @@ def flat_kpi_document(doc: DataFrame) -> DataFrame:
     return doc.select(out)
 
 
+#: The headline document in words; a null figure takes its sentence with it.
+HEADLINES = [
+    "Customers spent {total_revenue:money} in {total_transactions:count} purchases.",
+    "{active_customers:count} of them bought something, for {avg_transaction_value:money} at a time.",
+    "{repeat_customer_rate_pct:percent} came back for more.",
+    "Takings for {as_of} moved {latest_month_revenue_growth_pct:percent} on the previous month.",
+    "{top_category} leads the categories at {top_category_revenue:money}.",
+    "{top_segment.segment} is the segment that spends most, {top_segment.revenue:money} in all.",
+    "Offers were redeemed by {campaign_redemption_rate:share} of those they interested.",
+    "{top_campaign.campaign_name} sold most, {top_campaign.revenue:money}.",
+    "{weakest_campaign.campaign_name} found the fewest takers, {weakest_campaign.redemption_rate:share}.",
+    "Unusual amounts and sudden drops to look into: {anomalies_flagged:count}.",
+]
+
+
 def insight_summary(doc: DataFrame) -> DataFrame:
-    """A short plain-language summary of the metrics document; sentences with a NULL input drop out.
-
-    Money is written with separators and no decimals, rates as percents with
-    one decimal.
-    """
-    def money_text(c):
-        return F.format_number(F.col(c).cast("double"), 0)
-
-    def pct_text(c, scale=100.0):
-        return F.format_number(F.col(c) * scale, 1)
-
-    sentences = [
-        F.format_string("Total revenue was INR %s across %s transactions from %s active customers.",
-                        money_text("total_revenue"), F.format_number("total_transactions", 0),
-                        F.format_number("active_customers", 0)),
-        F.format_string("The average transaction was INR %s.", F.format_number(F.col("avg_transaction_value").cast("double"), 2)),
-        F.format_string("Campaign redemption rate was %s%%.", pct_text("campaign_redemption_rate")),
-        F.format_string("Revenue in %s changed by %s%% against the month before.", F.col("as_of"),
-                        F.format_number("latest_month_revenue_growth_pct", 1)),
-        F.format_string("%s was the top category with INR %s.", F.col("top_category"), money_text("top_category_revenue")),
-        F.format_string("The top campaign was %s (%s) with INR %s.", F.col("top_campaign.campaign_name"),
-                        F.col("top_campaign.campaign_id"), F.format_number(F.col("top_campaign.revenue").cast("double"), 0)),
-        F.format_string("The weakest engaged campaign was %s at a %s%% redemption rate.",
-                        F.col("weakest_campaign.campaign_name"),
-                        F.format_number(F.col("weakest_campaign.redemption_rate") * 100, 1)),
-        F.format_string("%s customers brought the most revenue (INR %s).", F.col("top_segment.segment"),
-                        F.format_number(F.col("top_segment.revenue").cast("double"), 0)),
-        F.format_string("%s%% of active customers bought more than once.", F.format_number("repeat_customer_rate_pct", 1)),
-        F.format_string("%s anomalies were flagged for review.", F.col("anomalies_flagged").cast("string")),
-    ]
-    inputs = [
-        F.col("total_revenue"), F.col("avg_transaction_value"), F.col("campaign_redemption_rate"),
-        F.col("latest_month_revenue_growth_pct"), F.col("top_category"), F.col("top_campaign"),
-        F.col("weakest_campaign"), F.col("top_segment"), F.col("repeat_customer_rate_pct"), F.col("anomalies_flagged"),
-    ]
-    parts = [F.when(i.isNotNull(), s) for s, i in zip(sentences, inputs)]
-    return doc.select(F.concat_ws(" ", *parts).alias("summary"))
+    """A short plain-language summary of the metrics document; sentences with a NULL input drop out."""
+    text, _ = narrative(HEADLINES)
+    return doc.select(text.alias("summary"))

@@ -71,7 +71,7 @@ def from_history(transactions: DataFrame, merchants: DataFrame, pairs: DataFrame
                              "recommended_category", "_count", "_of")
     always = F.format_string(f"Nothing bought for {recent_days} days; before that %s led with %d of %d purchases.",
                              "recommended_category", "_count", "_of")
-    responded = F.when(engaged == 1, F.lit(" One of its campaigns drew a response.")).otherwise("")
+    responded = F.when(engaged == 1, F.lit(" They engaged with a campaign for it before.")).otherwise("")
     reason = F.concat(F.when(F.col("basis") == "recent_activity", lately).otherwise(always), responded)
     return joined.select("customer_id", "recommended_category", "basis", reason.alias("reason"), "recent_txns",
                          engaged.alias("engaged_in_category"))

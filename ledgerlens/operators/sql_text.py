@@ -40,13 +40,11 @@ def round_double(x: str, digits: int) -> str:
 
 CLEAN_LAYER = rf"""
 c_filled AS (
-  SELECT * REPLACE (coalesce(income_band, 'Unknown') AS income_band) FROM customers),
+  SELECT * REPLACE (coalesce(income_band, 'Unknown') AS income_band), row_number() OVER () AS place FROM customers),
 c_first AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at, income_band, city NULLS LAST,
-      age NULLS FIRST, gender NULLS FIRST, state NULLS FIRST, employment_type NULLS FIRST,
-      account_type NULLS FIRST, customer_since NULLS FIRST, credit_score_band NULLS FIRST,
-      preferred_channel NULLS FIRST) AS rn
+      place) AS rn
     FROM c_filled) WHERE rn = 1),
 clean_customers AS (
   SELECT customer_id, age, gender, city, state, income_band, employment_type, account_type,
@@ -68,13 +66,12 @@ clean_merchants AS (
          ELSE 'Unknown' END AS category,
     city, state, merchant_size, {iso_date('onboard_date')} AS onboard_date
   FROM m_stripped),
+t_copies AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at,
+    transaction_amount NULLS LAST, place) AS rn
+  FROM (SELECT *, row_number() OVER () AS place FROM bank_transactions)),
 t_first AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at,
-      transaction_amount NULLS LAST, customer_id NULLS FIRST, merchant_id NULLS FIRST,
-      campaign_id NULLS FIRST, transaction_date NULLS FIRST, payment_channel NULLS FIRST,
-      city NULLS FIRST, is_campaign_transaction NULLS FIRST, discount_amount NULLS FIRST) AS rn
-    FROM bank_transactions) WHERE rn = 1),
+  SELECT * EXCLUDE (rn, place) FROM t_copies WHERE rn = 1),
 t_dated AS (SELECT *, {iso_date('transaction_date')} AS d FROM t_first),
 t_reason AS (
   SELECT *,
@@ -95,11 +92,9 @@ clean_transactions AS (
   FROM t_reason t LEFT JOIN clean_customers c ON t.customer_id = c.customer_id
   WHERE t.reason IS NULL),
 i_first AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY interaction_id ORDER BY ingested_at, customer_id,
-      campaign_id NULLS FIRST, interaction_date NULLS FIRST, channel NULLS FIRST, impression NULLS FIRST,
-      click NULLS FIRST, engaged NULLS FIRST, redeemed NULLS FIRST) AS rn
-    FROM campaign_interactions) WHERE rn = 1),
+  SELECT * EXCLUDE (rn, place) FROM (
+    SELECT *, row_number() OVER (PARTITION BY interaction_id ORDER BY ingested_at, customer_id, place) AS rn
+    FROM (SELECT *, row_number() OVER () AS place FROM campaign_interactions)) WHERE rn = 1),
 i_flags AS (
   SELECT interaction_id, customer_id, campaign_id, {iso_date('interaction_date')} AS interaction_date, channel,
          coalesce(impression, 0) AS i0, coalesce(click, 0) AS c0, coalesce(engaged, 0) AS e0,

@@ -22,6 +22,7 @@ from ledgerlens.operators import (
     defects,
     marts,
     metrics,
+    narrative,
     profiling,
     propensity,
     quality,
@@ -395,6 +396,14 @@ def kpi_document(spark, raw_dir):
     return pipeline.read_kpi_document(spark, path)
 
 
+def kpi_narratives(spark, raw_dir):
+    """Write every campaign's and merchant's measures in words as a table, and return it."""
+    L = layer(spark, raw_dir)
+    path = out_dir(spark, raw_dir, "narratives")
+    write_table(narrative.kpi_narratives(_summary(L), campaigns.merchant_performance(L.transactions, L.merchants)), path)
+    return spark.read.parquet(path)
+
+
 def insight_summary(spark, raw_dir):
     return metrics.insight_summary(pipeline.build_kpi_document(layer(spark, raw_dir).persist_tables()))
 
@@ -437,6 +446,11 @@ def publish_marts(spark, raw_dir):
     return pipeline.publish_marts(L, out_dir(spark, raw_dir, "marts"))
 
 
+def export_csv_reports(spark, raw_dir):
+    """Export the reporting tables as CSV; return the control totals of what can be read back."""
+    return pipeline.export_marts(layer(spark, raw_dir).persist_tables(), out_dir(spark, raw_dir, "csv"))
+
+
 def run_all(spark, raw_dir):
     return pipeline.run_all(spark, raw_dir, out_dir(spark, raw_dir, "run"))
 

@@ -75,7 +75,7 @@ class CleanLayer:
     @cached_property
     def transactions(self) -> DataFrame:
         accepted = self.tagged_transactions.where(F.col(cleaning.REASON).isNull())
-        return cleaning.finish_transactions(accepted, self.customers)
+        return cleaning.finish_transactions(accepted, self.raw.customers)
 
     @cached_property
     def interactions(self) -> DataFrame:

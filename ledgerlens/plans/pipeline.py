@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import month_key
 from ledgerlens.functions.vocab import WINDOW_END, WINDOW_START
-from ledgerlens.operators import anomalies, attribution, campaigns, marts, metrics, quality, recommend
+from ledgerlens.operators import anomalies, attribution, campaigns, marts, metrics, profiling, quality, recommend
 from ledgerlens.plans.layer import CleanLayer
 from ledgerlens.sources.raw import read_raw
-from ledgerlens.sources.storage import write_table
+from ledgerlens.sources.storage import export_csv, materialise, write_table
 
 log = logging.getLogger(__name__)
 
@@ -154,9 +154,11 @@ MARTS = {
 
 
 def mart_tables(layer: CleanLayer) -> dict[str, DataFrame]:
-    """The eleven published tables; a table whose input is missing is left out."""
+    """The eleven published tables; one whose input is missing, or that would sum up no segments, is left out."""
     out = {}
     for name, (inputs, build) in MARTS.items():
+        if name == "mart_rfm_summary" and layer.has("rfm") and layer.rfm.isEmpty():
+            continue
         if all(layer.has(table) for table in inputs):
             dated = {"as_of": layer.end} if name == "recommendations" else {}
             out[name] = build(*[getattr(layer, table) for table in inputs], **dated)
@@ -173,6 +175,18 @@ def publish_marts(layer: CleanLayer, out_dir: str) -> DataFrame:
     return layer.spark.createDataFrame(rows, "mart_name string, row_count bigint")
 
 
+def export_marts(layer: CleanLayer, out_dir: str) -> DataFrame:
+    """Export the published tables as CSV; control totals of every column as read back.
+
+    Each table is checked against what was written. Free-text reasons are exported but have no totals.
+    """
+    totals = []
+    for name, df in mart_tables(layer).items():
+        table = materialise(df, name)  # some of them rank or sample, so both sides must read the same rows
+        totals.append(profiling.control_totals(export_csv(table, _path(out_dir, name)), name, ("reason",)))
+    return reduce(DataFrame.unionByName, totals)
+
+
 RUN_STEPS = ["audit_raw_data", "clean_transactions", "load_clean_tables", "rfm_segments", "campaign_summary",
              "detect_anomalies", "recommendations", "kpi_document", "insight_summary", "publish_marts"]
 

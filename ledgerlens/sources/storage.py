@@ -10,6 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: CSV that gives every text back: quotes are doubled, backslashes and outer white space are plain characters.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+       "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -63,13 +68,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV).csv(path)
     elif fmt == "json":
         writer.option("ignoreNullFields", False).json(path)
     else:
         raise ValueError(f"unsupported sink format: {fmt}")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header row, replacing any previous version."""
+def _fingerprint(df: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, whatever their order."""
+    rows = F.xxhash64(*[F.struct(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in df.columns])
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(rows.cast("decimal(38,0)"))).first())
+
+
+def export_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write a table of plain columns as CSV with a header row, replacing any previous version, and return it as read back.
+
+    Raises if any value did not come back as it was. Null is an empty cell and empty text a quoted one, so a
+    table needs two columns at least: a line without any cell is no row.
+    """
     write_table(df, path, fmt="csv")
+    # Spark takes an empty cell as this text, and so tells it from the quoted empty text.
+    back = df.sparkSession.read.schema(df.schema).options(**CSV, multiLine=True, nullValue="\x01").csv(path)
+    if _fingerprint(df) != _fingerprint(back):
+        raise ValueError(f"the table read back from {path} differs from what was written")
+    return back

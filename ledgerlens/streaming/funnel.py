@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numeric import rounded_ratio
 from ledgerlens.operators import cleaning
 from ledgerlens.operators.business import funnel_sums
-from ledgerlens.sources.raw import ROW_ID
 from ledgerlens.sources.schemas import CLEAN_INTERACTION_COLUMNS, RAW_INTERACTIONS
 from ledgerlens.streaming.transactions import StreamPaths, _write_batch, raw_stream, seen_before
 
@@ -27,9 +26,7 @@ class FunnelCounter:
         self.spark, self.paths, self.customers, self.campaigns = spark, paths, customers, campaigns
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        others = [c for c in CLEAN_INTERACTION_COLUMNS if c not in ("interaction_id", "customer_id")]
-        order = [F.col("ingested_at"), F.col("customer_id"), *[F.col(c) for c in others], F.col(ROW_ID)]
-        first = cleaning.first_per_key(batch, "interaction_id", order, CLEAN_INTERACTION_COLUMNS).persist()
+        first = cleaning.first_interaction_copies(batch).select(CLEAN_INTERACTION_COLUMNS).persist()
         seen = seen_before(self.spark, self.paths.seen, "interaction_id", first, batch_id)
         fresh = first.join(seen, "interaction_id", "left_anti")
         known = (fresh.join(self.customers.select("customer_id"), "customer_id", "left_semi")

@@ -167,9 +167,9 @@ def _campaign_inputs(spark, funnel, sales):
 
 
 def test_safe_division(spark):
-    df = spark.createDataFrame([(10, 2), (5, 0), (0, 0)], "a long, b long")
-    assert [r[0] for r in df.select(safe_ratio("a", "b")).collect()] == [5.0, None, None]
-    assert [r[0] for r in df.select(rounded_ratio("a", "b", 4)).collect()] == [5.0, None, None]
+    df = spark.createDataFrame([(21, 8), (None, 3), (-7, 0), (4, None)], "a long, b long")
+    assert [r[0] for r in df.select(safe_ratio("a", "b")).collect()] == [2.625, None, None, None]
+    assert [r[0] for r in df.select(rounded_ratio("a", "b", 2)).collect()] == [2.63, None, None, None]
 
 
 def test_campaign_rates_and_return(spark):
@@ -208,9 +208,9 @@ def test_quartile_scores_are_not_ntile(spark):
 
 
 def test_inverted_scores(spark):
-    df = spark.createDataFrame([(f"C{i}", i) for i in range(1, 9)], "customer_id string, v long")
-    rows = rfm.score_column(df, "v", "s", invert=True).orderBy("v").collect()
-    assert rows[0]["s"] == 4 and rows[-1]["s"] == 1
+    df = spark.createDataFrame([("ana", 30), ("bo", 2), ("cy", 11), ("di", 2), ("ed", 400)], "customer_id string, v long")
+    scores = {r["customer_id"]: r["s"] for r in rfm.score_column(df, "v", "s", invert=True).collect()}
+    assert scores == {"bo": 4, "di": 4, "cy": 3, "ana": 2, "ed": 1}
 
 
 def test_segment_rules(spark):
@@ -263,7 +263,8 @@ def test_campaign_response_is_mentioned(spark):
     buys = [("ida", dt.date(2026, 7, 30), "Grocery"), ("jon", dt.date(2026, 7, 30), "Grocery")]
     got = _recommend(spark, buys, [("ida", "Grocery")])
     assert {who: r["engaged_in_category"] for who, r in got.items()} == {"ida": 1, "jon": 0}
-    assert got["ida"]["reason"].startswith(got["jon"]["reason"]) and got["ida"]["reason"] != got["jon"]["reason"]
+    assert got["ida"]["reason"].startswith(got["jon"]["reason"])
+    assert "engaged" in got["ida"]["reason"] and "engaged" not in got["jon"]["reason"]
 
 
 def test_recent_cutoff_is_inclusive_and_ties_go_to_first_name(spark):
