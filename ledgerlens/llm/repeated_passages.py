@@ -9,7 +9,6 @@ logarithmic time; the bytes themselves confirm it.
 
 from __future__ import annotations
 
-import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cmp_to_key
@@ -228,11 +227,15 @@ def remove_repeats(documents: DataFrame, size: int = 400, text: str = "text") ->
 
     Every byte goes that lies in a stretch of ``size`` UTF-8 bytes which also starts anywhere else, in the same
     document too; stretches may overlap and are judged on the texts as given. Stretches never cross documents.
-    Null texts count as empty. Repeated rows repeat each other. All rows and other columns stay.
+    Null texts count as empty. Repeated rows repeat each other. All rows and other columns stay, whatever their names
+    and types, but for columns named ``kept`` and ``removed``.
     """
-    keyed = documents.withColumn("document", F.xxhash64(*(F.col(f"`{c}`") for c in documents.columns)))
-    found = repeated_spans(keyed.select("document", F.col(text).alias("text")), size)
-    spans = found.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    # Rows are told apart by numbers, which are written so that they stay the same.
+    numbered = materialise(documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
+                                            F.monotonically_increasing_id().alias("document")), "numbered-documents")
+    content = F.col("row").getField(text)
+    found = repeated_spans(numbered.select("document", content.alias("text")), size)
+    spans = found.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     @F.pandas_udf("kept binary, removed array<struct<start:long,end:long>>")
     def cut_out(texts: pd.Series, all_spans: pd.Series) -> pd.DataFrame:
@@ -249,14 +252,19 @@ def remove_repeats(documents: DataFrame, size: int = 400, text: str = "text") ->
                          [{"start": a, "end": b} for a, b in merged]))
         return pd.DataFrame(rows, columns=["kept", "removed"])
 
-    return (keyed.join(spans, "document", "left").withColumn("_cut", cut_out(F.col(text), F.col("_spans")))
-            .select(*(F.col(f"`{c}`") for c in documents.columns if c not in ("kept", "removed")), "_cut.*"))
+    others = [F.col("row").getField(c).alias(c) for c in documents.columns if c not in ("kept", "removed")]
+    return (numbered.join(spans, "document", "left").withColumn("cut", cut_out(content, F.col("spans")))
+            .select(*others, "cut.*"))
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur elsewhere too."""
+    """What is left of every document without passages of 400 bytes that occur elsewhere too.
+
+    ``text`` is the remaining text; where a cut went through a letter, a replacement character stands for its rest.
+    """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return remove_repeats(documents).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), length.alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

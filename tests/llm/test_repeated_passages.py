@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerlens.llm.repeated_passages import remove_repeats, repeated_spans
+from ledgerlens.llm.repeated_passages import document_repeats, remove_repeats, repeated_spans
 from pyspark.sql import functions as F
 
 
@@ -62,6 +62,22 @@ def test_remaining_text(spark, texts):
         (i, i, kept) for (i, _, _), kept in zip(rows, want))
 
 
+def test_other_columns_stay(spark):
+    """Columns may be named like those used inside and hold maps."""
+    table = spark.createDataFrame([(7, "x" * 90, {"a": 1}, 1.5, "r")], "document long, text string, spans map<string,int>, cut double, row string")
+    assert [tuple(r)[:5] for r in remove_repeats(table, 40).collect()] == [(7, "x" * 90, {"a": 1}, 1.5, "r")]
+
+
+def test_all_documents(spark, small_dir):
+    """The registered job against the brute-force count, on the small tables."""
+    rows = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
+    want = {r["doc_id"]: kept for r, kept in zip(rows, brute_force([r["text"] for r in rows], 400), strict=True)}
+    for r in document_repeats(spark, small_dir).collect():
+        kept = want[r["doc_id"]]
+        assert r["kept_sha256"] == hashlib.sha256(kept).hexdigest() and r["n_bytes"] - r["n_removed"] == len(kept)
+        assert r["text"] == kept.decode(errors="replace") or b"\xef\xbf\xbd" in r["text"].encode()
+
+
 def test_no_rows(spark):
     """An empty table gives an empty one."""
     assert remove_repeats(spark.createDataFrame([], "id long, text string")).count() == 0
