@@ -90,7 +90,8 @@ def row_proofs(leaves: DataFrame) -> DataFrame:
     make the root in the same way. ``path`` has, from the leaf upwards, what stands before and after the node among
     its siblings.
     """
-    rows = materialise(_ranked(leaves, "group", ["id", "digest", "received"]), "ranked-leaves")
+    written = materialise(leaves, "leaves")  # ranking samples its input first, and texts should be read once
+    rows = materialise(_ranked(written, "group", ["id", "digest", "received"]), "ranked-leaves")
     levels = _levels(rows)
     is_top = "high - low = size"
     subroots = [level.where(is_top).select("tree", "digest") for level in levels]
