@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import MONEY, rounded_ratio
 from ledgerlens.functions.vocab import WINDOW_END, WINDOW_START
-from ledgerlens.operators.ranking import global_row_number
+from ledgerlens.operators.selection import rows_at_ranks
+from ledgerlens.sources.storage import materialise
 
 RFM_COLUMNS = ["customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
                "rfm_segment"]
@@ -24,36 +25,30 @@ def rfm_metrics(transactions: DataFrame, as_of: _dt.date = WINDOW_END) -> DataFr
             .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_txn")).cast("int")))
 
 
-def quartile_score(rank: Column, n: Column) -> Column:
-    """Score 1..4 of the rank ``rank`` among ``n``: the bin of the interpolated rank quartiles.
-
-    Bins are right-closed at ranks 1 + k(n-1)/4, so the score is
-    max(1, ceil(4(r-1)/(n-1))); a single row scores 1. This is not ntile:
-    for n = 6 the bins hold 2, 1, 1, 2 rows.
-    """
-    ceil_div = F.call_function("div", F.lit(4) * (rank - 1) + n - 2, n - 1)
-    return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), ceil_div)).cast("int")
-
-
 def quartile_scores(df: DataFrame, scores: dict[str, str], within: tuple[str, ...] = ()) -> DataFrame:
-    """Add one quartile score per entry (new column -> value column), ranked within each group of ``within``.
+    """Add one quartile score per entry (new column -> value column), 1 to 4, ranked within each group of ``within``.
 
-    Ranks ascend, ties by customer id. One global sort of narrow (group, score, value, customer) rows serves all
-    scores and groups, so neither a large group nor a common value ends in one task.
+    Ranks ascend, ties by customer id, and a group has a customer once. The quartiles of ranks 1 to n end at
+    1 + k(n-1)/4, which is not ntile: for n = 6 the bins hold 2, 1, 1 and 2 rows. Only the rows at those ranks are
+    looked up; every row is then compared with them, so nothing is sorted. There should be few groups.
     """
-    values = F.array(*[F.struct(F.lit(out).alias("_score"), F.col(value).cast("double").alias("_value"))
-                       for out, value in scores.items()])
-    long = (df.select(F.struct(*df.columns).alias("_row"), F.explode(values).alias("_s"))
-            .select("_row", "_s.*", *[F.col(f"_row.{c}").alias(c) for c in (*within, "customer_id")]))
-    group = [*within, "_score"]
-    ranked = global_row_number(long, [F.col(c).asc() for c in (*group, "_value", "customer_id")], name="_rank")
-    sizes = ranked.groupBy(group).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    points = quartile_score(F.col("_rank") - F.col("_first") + 1, F.col("_n"))
-    return (ranked.join(sizes, group).withColumn("_points", points)
-            .groupBy(*within, "customer_id")
-            .agg(F.first("_row").alias("_row"),
-                 *[F.max(F.when(F.col("_score") == out, F.col("_points"))).alias(out) for out in scores])
-            .select("_row.*", *scores))
+    rows = materialise(df, "to-be-scored")
+    group = F.concat_ws("|", *[F.col(c).cast("string") for c in within])
+    sizes = {r["own"]: r["n"] for r in rows.groupBy(group.alias("own")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    series = F.inline(F.array(*[F.struct(F.concat(F.lit(f"{out}|"), group).alias("series"),
+                                         F.col(value).cast("double").alias("value")) for out, value in scores.items()]))
+    names = {(out, own): f"{out}|{own}" for out in scores for own in sizes}
+    quartiles = rows_at_ranks(rows.select(F.col("customer_id").alias("id"), series),
+                              {name: [k * (sizes[own] - 1) // 4 + 1 for k in (1, 2, 3)] for (_, own), name in names.items()},
+                              {name: sizes[own] for (_, own), name in names.items()})
+
+    def score(out: str, value: str) -> Column:
+        pair = F.struct(F.col(value).cast("double").alias("value"), F.col("customer_id").alias("id"))
+        beyond = {own: [(pair > F.struct(F.lit(v).alias("value"), F.lit(i).alias("id"))).cast("int")
+                        for v, i in quartiles[names[out, own]]] for own in sizes}
+        return F.coalesce(*[F.when(group == own, 1 + one + two + three) for own, (one, two, three) in beyond.items()], F.lit(1))
+
+    return rows.withColumns({out: score(out, value) for out, value in scores.items()})
 
 
 def score_column(df: DataFrame, value: str, out: str, invert: bool = False) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgerlens.functions.numeric import rounded_ratio
 from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.operators.ranking import global_row_number
 from ledgerlens.operators.rfm import score_column
+from ledgerlens.operators.selection import rows_at_ranks
 
 
 def _linear(values, p):
@@ -76,3 +77,17 @@ def test_rounding_matches_decimal_half_up(spark):
         expected = float((Decimal(abs(a)) / Decimal(b)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
         expected = -expected if a < 0 and expected else expected
         assert g == expected, (a, b, g, expected)
+
+
+def test_rows_at_ranks_of_many_series(spark):
+    """A sorted list gives the same rows, also when a third of a series shares one value and samples must narrow it."""
+    n = 40_000
+    table = spark.range(n).selectExpr("explode(array('even', 'ties')) as series", "id").selectExpr(
+        "series", "concat('c', id * 7919 % 40000) as id",
+        "if(series = 'ties', if(id % 3 = 0, 5.0D, double(id % 50)), double(hash(id))) as value")
+    ranks = [1, 2, 777, n // 3, n // 2, n - 1, n]
+    got = rows_at_ranks(table, {"even": ranks, "ties": ranks}, {"even": n, "ties": n}, budget=2000)
+    rows = [tuple(r) for r in table.select("series", "value", "id").collect()]
+    for series in got:
+        ordered = sorted(row[1:] for row in rows if row[0] == series)
+        assert got[series] == [ordered[r - 1] for r in ranks]
