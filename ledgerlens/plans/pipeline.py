@@ -55,9 +55,10 @@ def read_clean_layer(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
 def load_clean_tables(layer: CleanLayer, out_dir: str) -> DataFrame:
     """Check the clean layer, then load all five typed tables, or none when anything is violated or fails.
 
-    The tables go to a new folder each time, and only when all are written does ``current_load`` name it;
-    until then ``read_loaded_tables`` gives the last whole load. Transactions are partitioned by month.
-    Returns one status row per table.
+    The tables go to a new folder each time. Only when all are written does the manifest get a line that names it,
+    and lines are never changed, so a crash at any point leaves ``read_loaded_tables`` with the last whole load.
+    Older loads stay until their folders are removed by hand. Transactions are partitioned by month. Returns one
+    status row per table.
     """
     spark = layer.spark
     tables = dict(layer.tables())
@@ -76,14 +77,15 @@ def load_clean_tables(layer: CleanLayer, out_dir: str) -> DataFrame:
                 write_table(df.withColumn("month", month_key("transaction_date")), path, ["month"])
             else:
                 write_table(df, path)
-        write_table(spark.createDataFrame([(load,)], "load string"), _path(out_dir, "current_load"))
+        line = spark.createDataFrame([(load,)], "load string").withColumn("loaded_at", F.current_timestamp())
+        line.write.mode("append").parquet(_path(out_dir, "manifest"))
     rows = [(name, counts[name], int(per_table.get(name, 0)), status) for name in tables]
     return spark.createDataFrame(rows, "table_name string, input_rows bigint, violations bigint, status string")
 
 
 def read_loaded_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The five typed tables of the last load that finished."""
-    load = spark.read.parquet(_path(out_dir, "current_load")).first()["load"]
+    load = spark.read.parquet(_path(out_dir, "manifest")).agg(F.max_by("load", "loaded_at")).first()[0]
     return {name: spark.read.parquet(_path(_path(out_dir, load), name)) for name in CLEAN_NAMES}
 
 

@@ -9,16 +9,18 @@ re-delivery without any window over a possibly hot key.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.sources.schemas import RAW_SCHEMAS
+from ledgerlens.sources.storage import materialise
 
 ROW_ID = "_row"
 _FILE = "_file"
+_POS = "_pos"
 _WITH_ROW_ID = ("bank_transactions", "campaign_interactions", "customers")
 
 
@@ -78,22 +80,30 @@ def _present(text: Column, null_tokens: tuple[str, ...]) -> Column:
     return F.when(text.isin(*null_tokens), F.lit(None)).otherwise(text) if null_tokens else text
 
 
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """The column names in the first line of each CSV file: _file, names."""
+    lines = (spark.read.text(path).select(F.col("_metadata.file_path").alias(_FILE), "_metadata.file_block_start", "value")
+             .withColumn("at", F.monotonically_increasing_id()).where("file_block_start = 0"))
+    first = lines.groupBy(_FILE).agg(F.min(F.struct("at", "value")).alias("first"))
+    names = F.transform(F.split("first.value", ","), lambda name: F.regexp_replace(name, '^\ufeff?"?|"?\r?$', ""))
+    return materialise(first.select(_FILE, names.alias("names")), "csv-headers")
+
+
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...]) -> DataFrame:
-    """Header CSV files as one table; each file's own header says which column is which.
+    """Header CSV files as one table and one scan; each file's own header says which column is which.
 
     Cells may hold line breaks in quotes. Empty cells, ``null_tokens`` and texts that aren't of a column's type
     are missing values, as are columns that a file lacks.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-
-    def one(file: str) -> DataFrame:
-        cells = reader.csv(file)
-        columns = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in cells.columns
-                   else _present(F.col(f"`{f.name}`"), null_tokens).try_cast(f.dataType).alias(f.name) for f in schema]
-        return cells.select(*columns, F.lit(file).alias(_FILE))
-
-    files = spark.read.format("binaryFile").load(path).select("path").collect()
-    return reduce(DataFrame.unionAll, [one(row["path"]) for row in files])
+    headers = _headers(spark, path)
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    cells = F.array(*[F.col(f"c{i}") for i in range(width)])
+    rows = (spark.read.schema(", ".join(f"c{i} string" for i in range(width))).option("multiLine", True).option("escape", '"')
+            .csv(path).select(F.col("_metadata.file_path").alias(_FILE), cells.alias("cells"),
+                              F.monotonically_increasing_id().alias(_POS)).join(headers, _FILE)
+            .where(~F.slice("cells", 1, F.size("names")).eqNullSafe(F.col("names"))))
+    cell = lambda name: F.get("cells", (F.array_position("names", F.lit(name)) - 1).cast("int"))
+    return rows.select(*[_present(cell(f.name), null_tokens).try_cast(f.dataType).alias(f.name) for f in schema], _FILE, _POS)
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
@@ -109,12 +119,12 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
         file, pos = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     elif fmt == "csv":
         df = _read_csv(spark, path, schema, null_tokens)
-        file, pos = F.col(_FILE), F.monotonically_increasing_id()
+        file, pos = F.col(_FILE), F.col(_POS)
     else:
         raise ValueError(f"unsupported raw format: {fmt}")
     if name in _WITH_ROW_ID:
         df = df.withColumn(ROW_ID, F.struct(file.alias("file"), pos.alias("pos")))
-    return df.drop(_FILE)
+    return df.drop(_FILE, _POS)
 
 
 def read_raw(spark: SparkSession, base_dir: str, fmt: str = "parquet",

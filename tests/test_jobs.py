@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pathlib
+import random
 import shutil
 
 import pytest
@@ -49,6 +50,24 @@ def test_csv_columns_go_by_their_header(spark, scratch):
     assert (rows["M2"]["state"], rows["M2"]["city"], rows["M2"]["merchant_name"]) == ("North", None, None)
 
 
+def test_many_csv_files_are_one_scan(spark, scratch):
+    """Fifty files, each with its own order of columns, some with quoted names or without some columns."""
+    folder = pathlib.Path(f"{scratch}/merchants.csv")
+    folder.mkdir()
+    for i in range(50):
+        cells = {"merchant_id": f"M{i}", "city": f"Town {i}", "extra": "x", '"category"': "Fuel", "onboard_date": "2025-09-01"}
+        names = random.Random(i).sample(list(cells), 5 if i % 5 else 4)
+        names += [] if "merchant_id" in names else ["merchant_id"]
+        (folder / f"{i}.csv").write_text(",".join(names) + "\r\n" * (i % 2) + "\n" * (1 - i % 2) + ",".join(cells[n] for n in names) + "\n")
+    (folder / "none.csv").write_text("")
+    table = read_table(spark, str(folder), "merchants", "csv")
+    assert table._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    rows = table.collect()
+    assert sorted(r["merchant_id"] for r in rows) == sorted(f"M{i}" for i in range(50))
+    assert all(r["city"] in (None, f"Town {r['merchant_id'][1:]}") and r["category"] in (None, "Fuel") for r in rows)
+    assert sum(r["city"] is not None for r in rows) >= 40 and all(r["state"] is None for r in rows)
+
+
 @pytest.fixture()
 def sales_only(small_dir, scratch):
     """A copy of the small extract without interactions and defect log, the transactions as a folder of part files."""
