@@ -1,11 +1,8 @@
 """Exact, linearly interpolated quantiles without gathering all values in one task.
 
 Spark's exact ``percentile`` merges every distinct value in a single task.
-Here the order statistics are found by selection instead: an approximate
-quantile sketch proposes values around the wanted rank, exact counts tell
-which of them has it or lies next to it, and the search goes on between them.
-Each round leaves out at least the proposed values, so it always ends; only
-scalars ever reach the driver.
+Here the values at the wanted ranks are selected instead, all of them in the
+same few passes; the driver holds a bounded sample and plain floats.
 """
 
 from __future__ import annotations
@@ -15,49 +12,29 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.selection import rows_at_ranks
 from ledgerlens.sources.storage import materialise
 
-V = "_v"
-
-
-def order_statistic(values: DataFrame, rank: int, n: int, accuracy: int = 10000) -> float:
-    """The value of the given 1-based rank among the ``n`` rows of column ``_v``."""
-    inside, below, width = F.lit(True), 0, n
-    while True:
-        share, margin = (rank - below) / width, 3.0 / accuracy
-        probs = [max(0.0, share - margin), share, min(1.0, share + margin)]
-        window = values.where(inside)
-        proposed = sorted(set(window.agg(F.percentile_approx(V, probs, accuracy)).first()[0]))
-        counts = window.agg(*[c for v in proposed for c in (F.count_if(F.col(V) < v), F.count_if(F.col(V) <= v))]).first()
-        first, last = below, below + width
-        for i, value in enumerate(proposed):
-            less, upto = below + counts[2 * i], below + counts[2 * i + 1]
-            if less < rank <= upto:
-                return value
-            if upto < rank:
-                first, inside = upto, inside & (F.col(V) > value)
-            else:
-                last, inside = less, inside & (F.col(V) < value)
-                break
-        below, width = first, last - first
-
 
 def exact_quantiles(df: DataFrame, col: Column | str, probs: list[float],
-                    accuracy: int = 10000) -> dict[float, float | None]:
+                    budget: int = 100_000) -> dict[float, float | None]:
     """Quantiles at ``probs`` with linear interpolation at position 1 + p(n - 1) among the non-null values.
 
-    Runs a few small jobs and returns plain floats, like ``approxQuantile``. NaN counts as missing.
+    Runs a few small jobs and returns plain floats, like ``approxQuantile``. NaN counts as missing. At most ``budget``
+    values are fetched at a time.
     """
-    c = (F.col(col) if isinstance(col, str) else col).cast("double")
-    values = materialise(df.select(c.alias(V)).where(F.col(V).isNotNull() & ~F.isnan(V)), "quantile-values")
+    value = (F.col(col) if isinstance(col, str) else col).cast("double")
+    values = materialise(df.select(value.alias("value")).where(F.col("value").isNotNull() & ~F.isnan("value"))
+                         .withColumn("id", F.monotonically_increasing_id()), "quantile-values")
     n = values.count()
     if n == 0:
         return {p: None for p in probs}
     positions = {p: 1 + p * (n - 1) for p in probs}
-    ranks = {r for pos in positions.values() for r in (math.floor(pos), min(n, math.floor(pos) + 1))}
-    stats = {r: order_statistic(values, r, n, accuracy) for r in sorted(ranks)}
+    ranks = sorted({r for at in positions.values() for r in (math.floor(at), min(n, math.floor(at) + 1))})
+    rows = rows_at_ranks(values.withColumn("series", F.lit("all")), {"all": ranks}, {"all": n}, budget)["all"]
+    stats = {rank: row[0] for rank, row in zip(ranks, rows, strict=True)}
     out = {}
-    for p, pos in positions.items():
-        k = math.floor(pos)
-        out[p] = stats[k] + (stats[min(n, k + 1)] - stats[k]) * (pos - k)
+    for p, at in positions.items():
+        k = math.floor(at)
+        out[p] = stats[k] + (stats[min(n, k + 1)] - stats[k]) * (at - k)
     return out

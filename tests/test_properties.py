@@ -33,7 +33,7 @@ def test_exact_quantiles_through_the_narrowing_search(spark):
     # A heavy tie (a third of the rows share one value) and a long tail.
     values = [round(rnd.lognormvariate(6, 1.2), 2) for _ in range(4000)] + [250.0] * 2000
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
-    got = exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.9], accuracy=100)
+    got = exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.9], budget=1500)
     for p, v in got.items():
         assert abs(v - _linear(values, p)) <= 1e-9 * max(1.0, abs(v)), p
 
