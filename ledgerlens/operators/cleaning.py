@@ -145,12 +145,12 @@ def tag_transactions(
     return both.withColumn(REASON, reason).drop("_m_ok", "_c_ok")
 
 
-def finish_transactions(accepted: DataFrame, customers: DataFrame) -> DataFrame:
+def finish_transactions(accepted: DataFrame, customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Backfill a missing city from the customer's home city, recompute campaign flags, type columns.
 
     Only rows without a city probe the customer table; the rest pass the join
     with a NULL probe, scattered, so they match nothing and skew nothing.
-    ``customers`` may be raw or clean.
+    ``customers`` may be raw or clean. Further columns named by ``keep`` stay.
     """
     probe = F.when(F.col("city").isNull(), F.col("customer_id"))
     rows = (lookup(accepted, home_cities(customers), "customer_id", ["transaction_id"], fact_key=probe)
@@ -163,8 +163,8 @@ def finish_transactions(accepted: DataFrame, customers: DataFrame) -> DataFrame:
         "payment_channel", "city",
         has_campaign.cast("int").alias("is_campaign_transaction"),
         F.when(has_campaign, money("discount_amount")).otherwise(F.lit(0).cast("decimal(18,2)"))
-        .alias("discount_amount"),
-    ).select(CLEAN_TRANSACTION_COLUMNS)
+        .alias("discount_amount"), *keep,
+    ).select(*CLEAN_TRANSACTION_COLUMNS, *keep)
 
 
 def clean_transactions(

@@ -30,3 +30,12 @@ UNION ALL SELECT 'negative_dropped',
 UNION ALL SELECT 'orphan_dropped',
   (SELECT count(*) FROM t_reason WHERE reason IN ('orphan_merchant', 'orphan_campaign'))
 UNION ALL SELECT 'city_backfilled', (SELECT count(*) FROM t_reason WHERE reason IS NULL AND city IS NULL)""")
+
+INCREMENTAL_LOAD_SQL = with_clean_layer("""
+SELECT d.delivery, m.month, count(*)::BIGINT AS transactions, sum(m.amount)::DECIMAL(18,2) AS revenue,
+       count(*) FILTER (m.delivery = d.delivery)::BIGINT AS added
+FROM (SELECT DISTINCT strftime(ingested_at, '%Y-%m') AS delivery FROM bank_transactions) d
+JOIN (SELECT strftime(r.ingested_at, '%Y-%m') AS delivery, strftime(t.transaction_date, '%Y-%m') AS month,
+             t.transaction_amount AS amount
+      FROM clean_transactions t JOIN t_reason r USING (transaction_id)) m ON m.delivery <= d.delivery
+GROUP BY ALL""")

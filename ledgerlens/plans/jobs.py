@@ -32,7 +32,7 @@ from ledgerlens.operators import (
     rfm,
     uplift,
 )
-from ledgerlens.plans import pipeline
+from ledgerlens.plans import increments, pipeline
 from ledgerlens.plans import sql_views
 from ledgerlens.plans.layer import CleanLayer
 from ledgerlens.sources.csv_texts import parse_table
@@ -90,6 +90,11 @@ def clean_transactions(spark, raw_dir):
     return spark.read.parquet(paths["clean_transactions"])
 
 
+def incremental_load(spark, raw_dir):
+    """Load the transactions month of landing by month of landing; how each delivery revised each month's revenue."""
+    return increments.incremental_load(layer(spark, raw_dir), out_dir(spark, raw_dir, "increments"))
+
+
 def quarantine_transactions(spark, raw_dir):
     return layer(spark, raw_dir).quarantine
 
