@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerlens.operators.business_sql import RFM_CTES
 from ledgerlens.operators.sql_text import ratio, round_double, with_clean_layer
 
 AMOUNT_CTES = f"""
@@ -53,3 +54,36 @@ REDEMPTION_DROPS_SQL = with_clean_layer(f"SELECT {_CHECKED} FROM an_redemption",
 ANOMALY_COUNTS_SQL = with_clean_layer(
     "SELECT metric, severity, count(*) AS count FROM anomalies GROUP BY metric, severity", _ALL)
 ANOMALIES_CTES = _ALL
+
+
+def _causes(metric: str, flags: str, facts: str, contribution: str, value: str) -> str:
+    """One metric's drops split by dimension; ``t`` and ``b`` are the sums of a value, ``wt`` and ``wb`` of the month."""
+    return f"""
+  SELECT '{metric}' AS metric, month, dimension, value, {round_double(value.format('0'), 6)} AS previous,
+         {round_double(value.format('1'), 6)} AS current, {round_double(contribution, 6)} AS contribution
+  FROM (
+    SELECT p.month, d.dimension, d.value, any_value(wt0::DOUBLE / wb0) AS rate, any_value(wb0) AS wb0, any_value(wb1) AS wb1,
+           coalesce(sum(t) FILTER (f.month = p.month), 0)::DOUBLE AS t1, coalesce(sum(b) FILTER (f.month = p.month), 0) AS b1,
+           coalesce(sum(t) FILTER (f.month = p.before), 0)::DOUBLE AS t0, coalesce(sum(b) FILTER (f.month = p.before), 0) AS b0
+    FROM (SELECT month, lag(month) OVER w AS before, wb AS wb1, lag(wt) OVER w AS wt0, lag(wb) OVER w AS wb0
+          FROM (SELECT month, sum(t) AS wt, sum(b) AS wb FROM ({facts}) GROUP BY month HAVING sum(b) > 0)
+          WINDOW w AS (ORDER BY month)) p
+    JOIN ({facts}) f ON f.month IN (p.month, p.before)
+    JOIN campaigns c USING (campaign_id) LEFT JOIN rfm_segments s ON s.customer_id = f.customer_id,
+    LATERAL (SELECT unnest(['campaign_id', 'campaign_category', 'merchant_id', 'channel', 'rfm_segment']) AS dimension,
+                    unnest([c.campaign_id, c.campaign_category, c.merchant_id, c.channel,
+                            coalesce(s.rfm_segment, 'Unsegmented')]) AS value) d
+    WHERE p.month IN (SELECT date FROM {flags})
+    GROUP BY p.month, d.dimension, d.value)"""
+
+
+DROP_CAUSES_SQL = with_clean_layer(
+    _causes("campaign_revenue", "an_revenue",
+            "SELECT strftime(transaction_date, '%Y-%m') AS month, campaign_id, customer_id, transaction_amount AS t, 1 AS b "
+            "FROM clean_transactions WHERE campaign_id IS NOT NULL", "t1 - t0", "t{0}")
+    + "\nUNION ALL" +
+    _causes("redemption_rate", "an_redemption",
+            "SELECT strftime(interaction_date, '%Y-%m') AS month, campaign_id, customer_id, redeemed AS t, engaged AS b "
+            "FROM clean_interactions WHERE interaction_date IS NOT NULL",
+            "((t1 - rate * b1) / wb1 - (t0 - rate * b0) / wb0)", "(t{0} / nullif(b{0}, 0))"),
+    DROP_CTES + "," + RFM_CTES)

@@ -20,6 +20,7 @@ from ledgerlens.operators import (
     campaigns,
     clusters,
     defects,
+    drop_causes,
     marts,
     metrics,
     narrative,
@@ -355,6 +356,12 @@ def detect_anomalies(spark, raw_dir):
     return spark.read.parquet(path)
 
 
+def explain_campaign_drops(spark, raw_dir):
+    """Split each flagged monthly drop by what caused it."""
+    L = layer(spark, raw_dir).persist_tables()
+    return drop_causes.explain_campaign_drops(L.transactions, L.interactions, L.campaigns, L.rfm)
+
+
 def anomaly_counts(spark, raw_dir):
     L = layer(spark, raw_dir)
     return anomalies.anomaly_counts(anomalies.detect_anomalies(L.transactions, L.interactions))

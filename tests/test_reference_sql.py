@@ -9,6 +9,7 @@ from compare import assert_same_rows, duck, data_dir
 from ledgerlens.operators import (
     anomalies as A,
     anomalies_sql as AS,
+    drop_causes as DC,
     attribution as AT,
     business as B,
     business_sql as BS,
@@ -132,6 +133,8 @@ CASES = {
                            RPS.TOP_CAMPAIGN_NAMES_SQL),
     "underperformers": (lambda L: RP.underperformers(_summary(L)), RPS.UNDERPERFORMERS_SQL),
     "redemption_vs_roi": (lambda L: RP.redemption_vs_roi(_summary(L)), RPS.REDEMPTION_VS_ROI_SQL),
+    "drop_causes": (lambda L: DC.explain_campaign_drops(L.transactions, L.interactions, L.campaigns, L.rfm),
+                    AS.DROP_CAUSES_SQL),
     "row_counts": (lambda L: P.row_counts(L.raw.by_name(), L.tables()), RPS.ROW_COUNTS_SQL),
     "rare_categories": (lambda L: P.rare_categories(L.raw.merchants), RPS.RARE_CATEGORIES_SQL),
     "income_spend": (lambda L: P.income_spend(L.customers, L.transactions), RPS.INCOME_SPEND_SQL),

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import clusters, propensity, quality, quality_history, recommend, rfm, uplift
+from ledgerlens.operators import anomalies, clusters, drop_causes, propensity, quality, quality_history, recommend, rfm, uplift
 from ledgerlens.plans import jobs
 from ledgerlens.plans.layer import CleanLayer
 from ledgerlens.sources.csv_texts import parse_table
@@ -125,3 +125,16 @@ def test_the_audit_finds_what_was_planted(spark, small_dir):
 def test_stream_and_batch_reject_the_same(spark, small_dir):
     rows = jobs.stream_quarantine(spark, small_dir).collect()
     assert rows and all(r["stream_rows"] == r["batch_rows"] > 0 for r in rows)
+
+
+def test_causes_add_up_to_the_drop(clean):
+    """The contributions of each dimension sum to the change of the flagged month."""
+    L = clean
+    flags = {(r["metric"], r["date"]): r for r in anomalies.detect_anomalies(L.transactions, L.interactions)
+             .where("entity = 'ALL_CAMPAIGNS'").collect()}
+    causes = drop_causes.explain_campaign_drops(L.transactions, L.interactions, L.campaigns, L.rfm)
+    sums = causes.groupBy("metric", "month", "dimension").agg(F.sum("contribution").alias("change")).collect()
+    assert len(sums) == 5 * len(flags) > 0
+    for r in sums:
+        flag = flags[r["metric"], r["month"]]
+        assert r["change"] == pytest.approx(flag["current_value"] - flag["baseline"], abs=2e-4)
