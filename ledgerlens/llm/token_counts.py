@@ -59,7 +59,11 @@ class TokenRollup:
         """
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch id has letters, digits, dots, dashes and underscores: {batch!r}")
-        sums = (changed.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        # A row that adds nothing stands for the batch, so that one without changes replaces its earlier version too.
+        mark = self.spark.range(1).select(*(F.lit(None).cast("string").alias(c) for c in GROUP),
+                                          F.lit(0).cast("long").alias("documents"), F.lit(0).cast("long").alias("tokens"))
+        sums = (changed.select(*GROUP, "documents", "tokens").unionByName(mark).groupBy(*GROUP)
+                .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                 .withColumn("batch", F.lit(batch)))
         (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(self.folder))

@@ -28,6 +28,18 @@ def test_snapshots_and_replays(spark, scratch):
                               ("a", "en", "v2"): (1, 0)}
 
 
+def test_a_batch_taken_back(spark, scratch):
+    """A batch that is delivered again without rows no longer counts; empty tables give no totals."""
+    counted = spark.createDataFrame([(1, "a", "en", "v", 5), (2, None, None, None, 3)], COUNTED)
+    rollup = TokenRollup(spark, f"{scratch}/rollup")
+    rollup.commit("1", changes(counted.limit(0), counted.limit(1)))
+    rollup.commit("2", changes(counted.limit(0), counted))
+    rollup.commit("2", changes(counted.limit(0), counted.limit(0)))
+    assert totals(rollup) == {("a", "en", "v"): (1, 5)}
+    rollup.commit("1", changes(counted.limit(0), counted.limit(0)))
+    assert totals(rollup) == {}
+
+
 def test_feed(spark, scratch):
     feed = spark.createDataFrame([("a", "en", "v", "insert", 5, None), ("a", "en", "v", "revise", 9, 5),
                                   ("a", "en", "v", "insert", None, None), ("a", "en", "v", "delete", None, 2),
