@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.hashing import BASE, PUNCTUATION, word_hashes
 
-#: Words that count (1) and words that may differ (0); spans of ten words, six of them compared.
-MASKS = ("1101001011", "1110010101", "1011000111", "1111110000")
+#: Words that count (1) and words that may differ (0); spans of ten words, six of them compared. Whichever two of
+#: thirteen words in a row differ, one of the masks fits between them.
+MASKS = ("1101001011", "1110010101", "1011000111", "1111110000", "1100111001")
 #: An overlap is this many words long (or the whole item, if shorter), of which this share agrees.
 OVERLAP_WORDS, AGREEMENT = 13, 0.8
 #: Characters of benchmark text in one broadcast index; a larger benchmark takes several passes.
@@ -64,14 +65,22 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return total
 
 
+def _item_masks(size: int) -> list[str]:
+    """Masks for items of just ``size`` words: all words if fewer than ten, else thirds, as two words may differ."""
+    if size < len(MASKS[0]):
+        return ["1" * size]
+    edges = [0, size // 3, 2 * size // 3, size]
+    return ["0" * a + "1" * (b - a) + "0" * (size - b) for a, b in zip(edges, edges[1:])]
+
+
 class SeedIndex:
     """Seed hashes of benchmark items, sorted, with the place each stands at."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.ids = [item for item, _ in items]
         self.words = [_words(text) for _, text in items]
-        short = {len(words) for words in self.words if 0 < len(words) < len(MASKS[0])}
-        self.masks = [*MASKS, *("1" * n for n in sorted(short))]
+        short = {len(words) for words in self.words if 0 < len(words) < OVERLAP_WORDS}
+        self.masks = [*MASKS, *(mask for n in sorted(short) for mask in _item_masks(n))]
         self.seeds = []
         for mask in self.masks:
             hashes = [_seeds(words if mask in MASKS or len(words) == len(mask) else words[:0], mask) for words in self.words]
@@ -97,7 +106,7 @@ class SeedIndex:
                 ends = np.cumsum(counts[:n])
                 entry = np.repeat(first[:n] - ends + counts[:n], counts[:n]) + np.arange(ends[-1])
                 pairs = np.stack([item[entry], np.repeat(at[:n], counts[:n]) - place[entry]], 1)
-                if mask not in MASKS:  # the item's first copy is as good as any
+                if "0" not in mask:  # the item's first copy is as good as any
                     pairs = pairs[np.unique(pairs[:, 0], return_index=True)[1]]
                 at, first, counts = at[n:], first[n:], counts[n:]
                 found.update(map(tuple, pairs.tolist()))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ledgerlens.llm.decontaminate import drop_leaks, find_leaks
+from ledgerlens.llm.decontaminate import SeedIndex, drop_leaks, find_leaks
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,19 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert [r["item_id"] for r in found if r["doc_id"] == 8] == [5]
 
 
+@pytest.mark.parametrize("size", [10, 11, 12, 13, 14, 20])
+def test_any_two_words_may_differ(size):
+    """A made-up passage of an item is found whichever two of its words were replaced, and not with three."""
+    item = [f"w{k}" for k in range(size)]
+    index = SeedIndex([(1, " ".join(item))])
+    copied = min(size, 13)
+    for i in range(copied):
+        for j in range(i):
+            copy = ["x" if k in (i, j) else word for k, word in enumerate(item[:copied])]
+            assert [o.agreeing for o in index.overlaps(" ".join(["some", "text", *copy, "and", "more"]))] == [copied - 2], (i, j)
+    assert index.overlaps(" ".join("x" if k in (1, 5, 8) else word for k, word in enumerate(item[:copied]))) == []
+
+
 def test_no_rows(tables):
     """Without documents, or without items, nothing is found."""
     documents, benchmark, _ = tables
