@@ -2,7 +2,7 @@
 
 Each vector is cut into equal segments, coarsely and then finely, and each segment keeps its mean
 and standard deviation. They bound from below the distance between two vectors, and so from above
-their inner product. Only vectors whose bound reaches a query's current best are compared in full.
+their inner product. Only pairs whose bounds reach the query's current k-th best score are compared in full.
 """
 
 from __future__ import annotations
@@ -15,17 +15,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Segments per vector at each resolution, coarse to fine.
-LEVELS = (4, 16)
+from ledgerlens.sources.storage import scratch_path
+
+#: Components per segment at each resolution, coarse to fine.
+SEGMENT_LENGTHS = (16, 4, 2)
 #: Queries in one broadcast; more queries take several passes over the vectors.
 QUERIES_AT_ONCE = 4096
-#: Vectors compared with a broadcast's queries at once.
+#: Vectors bounded against a broadcast's queries at once.
 VECTORS_AT_ONCE = 2048
+FOUND = "query_id long, vec_id long, score long"
 
 
-def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
+def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     """Means and deviations of every vector's segments, scaled so that their distances bound the vectors' own."""
-    parts = np.array_split(np.arange(vectors.shape[1]), min(segments, vectors.shape[1]))
+    parts = np.array_split(np.arange(vectors.shape[1]), -(-vectors.shape[1] // length))
     means = [vectors[:, p].mean(1) * len(p) ** 0.5 for p in parts]
     deviations = [vectors[:, p].std(1) * len(p) ** 0.5 for p in parts]
     return np.stack(means + deviations, 1)
@@ -48,61 +51,88 @@ def prepare(ids: np.ndarray, vectors: np.ndarray, k: int) -> Queries:
             scores = vectors[at:at + VECTORS_AT_ONCE] @ vectors.T
             scores[ids[at:at + VECTORS_AT_ONCE, None] == ids[None]] = -np.inf
             least[at:at + VECTORS_AT_ONCE] = np.partition(scores, -k, 1)[:, -k]
-    return Queries(ids, vectors, [segment_statistics(vectors, n) for n in LEVELS], least)
-
-
-def best_of_block(queries: Queries, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's k best vectors of the block that reach its least score; ties go to the smaller id."""
-    norms = ((queries.vectors ** 2).sum(1)[:, None] + (vectors ** 2).sum(1)) / 2
-    slack = 1 + 1e-9 * norms  # for rounding: the products are whole numbers
-    alive = np.ones(norms.shape, bool)
-    rows = np.arange(len(ids))
-    for level, own in zip(LEVELS, queries.levels, strict=True):
-        other = segment_statistics(vectors[rows], level)
-        distances = (own ** 2).sum(1)[:, None] + (other ** 2).sum(1) - 2 * own @ other.T
-        alive = alive & (norms[:, rows] - distances / 2 + slack[:, rows] >= queries.least[:, None])
-        some = alive.any(0)
-        rows, alive = rows[some], alive[:, some]
-    scores = np.where(alive & (queries.ids[:, None] != ids[rows]), queries.vectors @ vectors[rows].T, -np.inf)
-    query, vector = np.nonzero((scores >= queries.least[:, None]) & (scores > -np.inf))
-    found = pd.DataFrame({"query_id": queries.ids[query], "vec_id": ids[rows][vector],
-                          "score": scores[query, vector].astype("int64")})
-    return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+    return Queries(ids, vectors, [segment_statistics(vectors, n) for n in SEGMENT_LENGTHS], least)
+
+
+def survivors(queries: Queries, vectors: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Which vectors (columns) may still reach each query's (rows) least score, by the bounds of all levels."""
+    alive = np.ones((len(queries.vectors), len(vectors)), bool)
+    rows, squares = np.arange(len(vectors)), (vectors ** 2).sum(1)
+    own_squares = (queries.vectors ** 2).sum(1)
+    for length, own in zip(SEGMENT_LENGTHS, queries.levels, strict=True):
+        other = segment_statistics(vectors[rows], length)
+        # A product is half of both squared norms less the squared distance, which the statistics bound from below.
+        bounds = own @ other.T
+        bounds += ((own_squares - (own ** 2).sum(1)) / 2)[:, None]
+        bounds += (squares[rows] - (other ** 2).sum(1)) / 2
+        slack = 1 + 1e-9 * (own_squares + squares.max(initial=0))  # for rounding: the products are whole numbers
+        alive[:, rows] &= bounds >= (least - slack)[:, None]
+        rows = np.flatnonzero(alive.any(0))
+    return alive
+
+
+class Search:
+    """One task's search: what it has found so far raises the scores that later vectors must reach."""
+
+    def __init__(self, queries: Queries, k: int):
+        self.queries, self.k, self.least = queries, k, queries.least.copy()
+        self.best = np.full((len(queries.ids), k), -np.inf)
+
+    def block(self, ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
+        """Each query's k best vectors of the block that reach its least score; ties go to the smaller id."""
+        order = np.argsort(ids, kind="stable")
+        ids, vectors = ids[order], vectors[order]
+        found = []
+        for query, alive in enumerate(survivors(self.queries, vectors, self.least)):
+            rows = np.flatnonzero(alive & (ids != self.queries.ids[query]))
+            scores = vectors[rows] @ self.queries.vectors[query]
+            high = np.flatnonzero(scores >= self.least[query])
+            if len(high):
+                high = high[np.argsort(-scores[high], kind="stable")[:self.k]]
+                found.append((np.full(len(high), self.queries.ids[query]), ids[rows[high]], scores[high]))
+                self.best[query] = np.sort(np.concatenate([self.best[query], scores[high]]))[-self.k:]
+                self.least[query] = max(self.least[query], self.best[query, 0])
+        columns = map(np.concatenate, zip(*found, strict=True)) if found else [np.empty(0)] * 3
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True))).astype("int64")
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """Each query's k highest inner products over all other rows: query_id, rank from 1, vec_id and score.
 
-    ``vectors`` has ``vec_id`` and ``vector``, whole numbers as doubles. Rows with a null id, vector or component,
-    a component that isn't finite, or no components take no part. Only vectors of a query's length are compared.
-    Ties go to the smaller id; fewer than k others give fewer rows. A repeated row is a vector of its own; of a
-    query's repeated rows the smallest vector asks. Products must stay below 2**53, where doubles are exact.
+    ``vectors`` has ``vec_id`` and ``vector``, whole numbers as doubles; other columns are ignored. Rows with a null
+    id, vector or component, a component that isn't finite, or no components take no part. Only vectors of a query's
+    length are compared. Ties go to the smaller id; fewer than k others give fewer rows. A repeated row is a vector of
+    its own; of a query's repeated rows the smallest vector asks. Products must stay below 2**53, where doubles are exact.
+
+    Queries go out in bounded sets. Each set's results are written before the next, so the plan doesn't grow with the
+    queries, and a lost executor repeats only its own tasks of the current set.
     """
     spark = vectors.sparkSession
     usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.forall(
-        "vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))).select("vec_id", "vector")
+        "vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))))
     queries = usable.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    passes = (queries.count() - 1) // QUERIES_AT_ONCE + 1
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
+    usable = usable.select("vec_id", "vector")
+    passes = max(1, -(-queries.count() // QUERIES_AT_ONCE))
+    folder = scratch_path(spark, "nearest-vectors")
     for number in range(passes):
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).toPandas()
-        lengths = rows["vector"].map(len)
         shared = spark.sparkContext.broadcast({
             size: prepare(own["vec_id"].to_numpy(), np.stack(own["vector"].to_list()), k)
-            for size, own in rows.groupby(lengths)})
+            for size, own in rows.groupby(rows["vector"].map(len))})
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            searches = {size: Search(queries, k) for size, queries in shared.value.items()}
             for batch in batches:
                 for size, rows in batch.groupby(batch["vector"].map(len)):
-                    for at in range(0, len(rows) if size in shared.value else 0, VECTORS_AT_ONCE):
+                    for at in range(0, len(rows) if size in searches else 0, VECTORS_AT_ONCE):
                         block = rows.iloc[at:at + VECTORS_AT_ONCE]
-                        yield best_of_block(shared.value[size], block["vec_id"].to_numpy(),
-                                            np.stack(block["vector"].to_list()), k)
+                        yield searches[size].block(block["vec_id"].to_numpy(), np.stack(block["vector"].to_list()))
 
-        found = found.union(usable.mapInPandas(search, found.schema))
+        usable.mapInPandas(search, FOUND).write.parquet(f"{folder}/set={number}")
+        shared.unpersist()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return (spark.read.schema(FOUND).parquet(folder).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
