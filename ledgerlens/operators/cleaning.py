@@ -110,11 +110,15 @@ def key_set(df: DataFrame, key: str, flag: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def first_transaction_copies(transactions: DataFrame) -> DataFrame:
-    """The first copy of each transaction id: earliest ingestion, then smallest amount (NULL last), then place."""
+def transaction_order(transactions: DataFrame) -> list[Column]:
+    """Which copy of a transaction is first: earliest ingestion, then smallest amount (NULL last), then place."""
     others = [c for c in transactions.columns if c not in ("transaction_id", "ingested_at", "transaction_amount")]
-    order = [F.col("ingested_at"), *nulls_last("transaction_amount"), *ties(transactions, others)]
-    return first_per_key(transactions, "transaction_id", order)
+    return [F.col("ingested_at"), *nulls_last("transaction_amount"), *ties(transactions, others)]
+
+
+def first_transaction_copies(transactions: DataFrame) -> DataFrame:
+    """The first copy of each transaction id."""
+    return first_per_key(transactions, "transaction_id", transaction_order(transactions))
 
 
 def tag_transactions(
@@ -218,11 +222,15 @@ def repair_funnel(df: DataFrame, cascade: bool = False) -> DataFrame:
     return df.withColumns({k: v.cast("int") for k, v in flags.items()})
 
 
-def first_interaction_copies(interactions: DataFrame) -> DataFrame:
-    """The first copy of each interaction id: earliest ingestion, then smallest customer id, then place."""
+def interaction_order(interactions: DataFrame) -> list[Column]:
+    """Which copy of an interaction is first: earliest ingestion, then smallest customer id, then place."""
     others = [c for c in CLEAN_INTERACTION_COLUMNS if c not in ("interaction_id", "customer_id")]
-    order = [F.col("ingested_at"), F.col("customer_id"), *ties(interactions, others)]
-    return first_per_key(interactions, "interaction_id", order)
+    return [F.col("ingested_at"), F.col("customer_id"), *ties(interactions, others)]
+
+
+def first_interaction_copies(interactions: DataFrame) -> DataFrame:
+    """The first copy of each interaction id."""
+    return first_per_key(interactions, "interaction_id", interaction_order(interactions))
 
 
 def clean_interactions(interactions: DataFrame, customers: DataFrame, campaigns: DataFrame,

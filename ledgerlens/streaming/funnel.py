@@ -1,10 +1,11 @@
 """Keeping each campaign's funnel counts current as interaction records stream in.
 
-Each micro-batch keeps the first copy of each new interaction id, drops ids
-seen in earlier batches, cleans the rest like the batch job, and stores its
-per-campaign sums under ``batch_id=N``. The funnel table is the sum over the
-stored batches, rewritten after every batch; replays overwrite their own
-partition, so restarts change nothing.
+Each micro-batch keeps the first copy of each interaction id, drops those that
+come after a copy of an earlier batch, cleans the rest like the batch job, and
+stores its per-campaign sums under ``batch_id=N``, less the sums of earlier rows
+that its own displace. The funnel table is the sum over the stored batches,
+rewritten after every batch; replays overwrite their own partition, so neither
+restarts nor the order of files change anything.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import rounded_ratio
 from ledgerlens.operators import cleaning
-from ledgerlens.operators.business import funnel_sums
+from ledgerlens.sources.raw import ROW_ID
 from ledgerlens.sources.schemas import CLEAN_INTERACTION_COLUMNS, RAW_INTERACTIONS
-from ledgerlens.streaming.transactions import StreamPaths, _write_batch, raw_stream, seen_before
+from ledgerlens.streaming.transactions import StreamPaths, _write_batch, against_earlier, raw_stream
+
+COUNTS = dict(zip(cleaning.FUNNEL, ("impressions", "clicks", "engaged", "redeemed"), strict=True))
 
 
 class FunnelCounter:
@@ -26,23 +29,28 @@ class FunnelCounter:
         self.spark, self.paths, self.customers, self.campaigns = spark, paths, customers, campaigns
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        first = cleaning.first_interaction_copies(batch).select(CLEAN_INTERACTION_COLUMNS).persist()
-        seen = seen_before(self.spark, self.paths.seen, "interaction_id", first, batch_id)
-        fresh = first.join(seen, "interaction_id", "left_anti")
-        known = (fresh.join(self.customers.select("customer_id"), "customer_id", "left_semi")
+        kept = (*CLEAN_INTERACTION_COLUMNS, "ingested_at", ROW_ID)
+        first = cleaning.first_interaction_copies(batch).select(*kept)
+        marked = against_earlier(self.spark, self.paths.firsts, first, kept, "interaction_id",
+                                 cleaning.interaction_order(first), batch_id).persist()
+        fresh = marked.where("is_first")
+        signed = (fresh.select(*kept, F.lit(1).alias("sign"))
+                  .union(fresh.where("earlier is not null").select("earlier.*", F.lit(-1))))
+        known = (signed.join(self.customers.select("customer_id"), "customer_id", "left_semi")
                  .join(self.campaigns.select("campaign_id"), "campaign_id", "left_semi"))
-        part = funnel_sums(cleaning.repair_funnel(known), "campaign_id")
+        part = cleaning.repair_funnel(known).groupBy("campaign_id").agg(
+            F.sum("sign").alias("records"), *[F.sum(F.col(c) * F.col("sign")).alias(n) for c, n in COUNTS.items()])
         _write_batch(part, self.paths.funnel_parts, batch_id)
-        _write_batch(fresh.select("interaction_id"), self.paths.seen, batch_id)
+        _write_batch(fresh.select(*kept), self.paths.firsts, batch_id)
         parts = self.spark.read.parquet(self.paths.funnel_parts).where(F.col("batch_id") <= batch_id)
         funnel_table(parts).write.mode("overwrite").parquet(self.paths.campaign_funnel)
-        first.unpersist()
+        marked.unpersist()
 
 
 def funnel_table(parts: DataFrame) -> DataFrame:
     """Per-campaign sums of stored batch parts, with click-through and redemption rates."""
     sums = parts.groupBy("campaign_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "engaged", "redeemed")])
+        F.sum("records").alias("records"), *[F.sum(c).cast("bigint").alias(c) for c in COUNTS.values()]).where("records > 0")
     return sums.select("campaign_id", "impressions", "clicks", "engaged", "redeemed",
                        rounded_ratio("clicks", "impressions", 4).alias("ctr"),
                        rounded_ratio("redeemed", "engaged", 4).alias("redemption_rate"))

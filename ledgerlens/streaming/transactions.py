@@ -2,9 +2,13 @@
 
 Each micro-batch is cleaned by the same DataFrame code as the batch job.
 Outputs of batch N go to a ``batch_id=N`` partition that is overwritten when
-the batch is replayed after a restart, and the "already seen" check reads
-only batches before N, so a restart neither loses nor repeats rows. Progress
+the batch is replayed after a restart, and a batch looks up first copies only
+in batches before N, so a restart neither loses nor repeats rows. Progress
 lives in the query's checkpoint.
+
+Files may arrive in any order. When a copy lands that was ingested before the
+one taken as first so far, it takes that one's place: the displaced row is
+marked in the quarantine, and readers and monthly totals leave it out.
 """
 
 from __future__ import annotations
@@ -13,15 +17,21 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions.dates import month_key
-from ledgerlens.functions.numeric import MONEY
+from ledgerlens.functions.numeric import MONEY, money
 from ledgerlens.functions.vocab import WINDOW_END, WINDOW_START
 from ledgerlens.operators import cleaning
 from ledgerlens.sources.raw import ROW_ID
 from ledgerlens.sources.schemas import RAW_TRANSACTIONS
+from ledgerlens.sources.storage import materialise
+
+#: What is kept of every first copy, to set later batches against it.
+FIRST_COLUMNS = ("transaction_id", "ingested_at", "transaction_amount", "transaction_date", "_date", cleaning.REASON, ROW_ID)
+DISPLACED = "displaced"
 
 
 @dataclass(frozen=True)
@@ -51,27 +61,33 @@ def raw_stream(spark: SparkSession, folder: str, table: str, schema=RAW_TRANSACT
                                           F.col("_metadata.row_index").alias("pos")))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """What the batches before this one wrote to ``path``."""
+    schema = StructType([*schema.fields, StructField("batch_id", IntegerType())])
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-
+        return spark.createDataFrame([], schema).drop("batch_id")
 
-def _earlier(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.where(F.col("batch_id") < batch_id)
 
+def against_earlier(spark: SparkSession, path: str, firsts: DataFrame, kept: tuple[str, ...], key: str,
+                    order: list[Column], batch_id: int) -> DataFrame:
+    """The batch's first copies, each with ``is_first`` and the row it displaces.
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def seen_before(spark: SparkSession, seen_path: str, key: str, ids: DataFrame, batch_id: int) -> DataFrame:
-    """The ids of this batch that an earlier batch already accepted or rejected."""
-    history = _earlier(_read_or_empty(spark, seen_path, f"{key} string, batch_id int"), batch_id)
-    return history.select(key).join(ids.select(key), key, "left_semi").distinct()
+    ``path`` holds the ``kept`` columns of earlier batches' first copies. ``earlier`` is the earlier first copy of
+    the same key, null if there is none; a row is first if there is none or if it comes before that one in ``order``.
+    """
+    history = _before(spark, path, firsts.select(*kept).schema, batch_id).join(firsts.select(key), key, "left_semi")
+    earlier = (cleaning.first_per_key(history, key, order)
+               .select(key, F.struct(*kept).alias("earlier"), F.struct(*order).alias("_earlier_order")))
+    is_first = F.col("earlier").isNull() | (F.struct(*order) < F.col("_earlier_order"))
+    return firsts.join(earlier, key, "left").withColumn("is_first", is_first).drop("_earlier_order")
 
 
 class TransactionCleaner:
@@ -81,7 +97,9 @@ class TransactionCleaner:
                  campaigns: DataFrame, start: _dt.date = WINDOW_START, end: _dt.date = WINDOW_END,
                  monthly: bool = False):
         self.spark, self.paths = spark, paths
-        self.customers, self.merchants, self.campaigns = customers_clean, merchants, campaigns
+        # Written once, as every batch looks up cities.
+        self.customers = materialise(customers_clean.select("customer_id", "city"), "stream-customers")
+        self.merchants, self.campaigns = merchants, campaigns
         self.start, self.end, self.monthly = start, end, monthly
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -92,35 +110,38 @@ class TransactionCleaner:
             batch.unpersist()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = cleaning.tag_transactions(batch, self.merchants, self.campaigns, self.start, self.end).persist()
-        seen = seen_before(self.spark, self.paths.seen, "transaction_id", tagged, batch_id).withColumn(
-            "_seen", F.lit(True))
-        marked = tagged.join(seen, "transaction_id", "left")
-        repeated = marked.where(F.col("_seen").isNotNull()).withColumn(cleaning.REASON, F.lit("duplicate_id"))
-        fresh = marked.where(F.col("_seen").isNull()).drop("_seen")
-        accepted = cleaning.finish_transactions(fresh.where(F.col(cleaning.REASON).isNull()), self.customers)
-        copies = batch.join(tagged.select(ROW_ID), ROW_ID, "left_anti").withColumn(
-            cleaning.REASON, F.lit("duplicate_id"))
-        cols = [F.col("transaction_id"), F.col("ingested_at"), F.col("transaction_date").alias("raw_date"),
-                F.col(cleaning.REASON).alias("reason")]
-        rejected = (copies.select(cols).unionByName(repeated.select(cols))
-                    .unionByName(fresh.where(F.col(cleaning.REASON).isNotNull()).select(cols)))
-        _write_batch(accepted, self.paths.clean, batch_id)
-        _write_batch(rejected, self.paths.quarantine, batch_id)
-        _write_batch(fresh.select("transaction_id"), self.paths.seen, batch_id)
+        tagged = cleaning.tag_transactions(batch, self.merchants, self.campaigns, self.start, self.end)
+        marked = against_earlier(self.spark, self.paths.firsts, tagged, FIRST_COLUMNS, "transaction_id",
+                                 cleaning.transaction_order(tagged), batch_id).persist()
+        fresh = marked.where("is_first")
+        displaced = fresh.where("earlier is not null").select("earlier.*")
+        accepted = fresh.where(F.col(cleaning.REASON).isNull()).drop("earlier", "is_first")
+        copies = batch.join(fresh.select(ROW_ID), ROW_ID, "left_anti")
+
+        def rejected(rows: DataFrame, reason: Column, is_displaced: bool = False) -> DataFrame:
+            return rows.select("transaction_id", "ingested_at", F.col("transaction_date").alias("raw_date"),
+                               reason.alias("reason"), ROW_ID, F.lit(is_displaced).alias(DISPLACED))
+
+        duplicate = F.lit("duplicate_id")
+        _write_batch(cleaning.finish_transactions(accepted, self.customers, (ROW_ID,)), self.paths.clean, batch_id)
+        _write_batch(rejected(copies, duplicate).unionByName(rejected(displaced, duplicate, True))
+                     .unionByName(rejected(fresh.where(F.col(cleaning.REASON).isNotNull()), F.col(cleaning.REASON))),
+                     self.paths.quarantine, batch_id)
         if self.monthly:
-            self._update_months(batch_id)
-        tagged.unpersist()
-
-    def _update_months(self, batch_id: int) -> None:
-        """Add this batch's accepted rows to their months and rewrite the month table in place."""
-        accepted = self.spark.read.parquet(f"{self.paths.clean}/batch_id={batch_id}")
-        part = (accepted.groupBy(month_key("transaction_date").alias("month"))
-                .agg(F.count(F.lit(1)).alias("transactions"), F.sum("transaction_amount").alias("revenue")))
+            self._update_months(accepted, displaced.where(F.col(cleaning.REASON).isNull()), batch_id)
+        _write_batch(fresh.select(*FIRST_COLUMNS), self.paths.firsts, batch_id)
+        marked.unpersist()
+
+    def _update_months(self, accepted: DataFrame, displaced: DataFrame, batch_id: int) -> None:
+        """Add accepted rows to their months, take displaced ones off, and rewrite the month table in place."""
+        signed = (accepted.select("_date", "transaction_amount", F.lit(1).alias("sign"))
+                  .union(displaced.select("_date", "transaction_amount", F.lit(-1))))
+        part = signed.groupBy(month_key("_date").alias("month")).agg(
+            F.sum("sign").alias("transactions"), F.sum(money("transaction_amount") * F.col("sign")).alias("revenue"))
         _write_batch(part, self.paths.month_parts, batch_id)
         parts = self.spark.read.parquet(self.paths.month_parts).where(F.col("batch_id") <= batch_id)
         totals = parts.groupBy("month").agg(F.sum("transactions").cast("bigint").alias("transactions"),
-                                            F.sum("revenue").cast(MONEY).alias("revenue"))
+                                            F.sum("revenue").cast(MONEY).alias("revenue")).where("transactions > 0")
         totals.write.mode("overwrite").parquet(self.paths.monthly_revenue)
 
 
@@ -143,10 +164,17 @@ def run_transaction_stream(spark: SparkSession, folder: str, out_root: str, cust
 
 
 def read_stream_outputs(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """The accumulated clean rows, quarantine and (when kept) monthly totals of a cleaning stream."""
+    """The accumulated clean rows, quarantine and (when kept) monthly totals of a cleaning stream.
+
+    A displaced row was judged twice; only its later verdict, that it is a copy, counts.
+    """
     paths = StreamPaths(out_root)
-    out = {"clean": spark.read.parquet(paths.clean).drop("batch_id"),
-           "quarantine": spark.read.parquet(paths.quarantine).drop("batch_id")}
+    quarantine = spark.read.parquet(paths.quarantine)
+    displaced = quarantine.where(DISPLACED).select(ROW_ID).distinct()
+    is_copy = F.col("reason") == "duplicate_id"
+    judged_once = quarantine.where(~is_copy).join(displaced, ROW_ID, "left_anti")
+    out = {"clean": spark.read.parquet(paths.clean).join(displaced, ROW_ID, "left_anti").drop("batch_id", ROW_ID),
+           "quarantine": quarantine.where(is_copy).unionByName(judged_once).drop("batch_id", ROW_ID, DISPLACED)}
     try:
         out["monthly_revenue"] = spark.read.parquet(paths.monthly_revenue)
     except AnalysisException:
