@@ -5,7 +5,8 @@ text; empty bins borrow from a full one that every text tries in the same order.
 a band of bins share a bucket. Within a bucket only star edges from its best-connected texts are
 candidates, and full shingle sets confirm each of them. Stars are drawn again between parts that
 are still apart until no bucket holds an untried pair of them, so no link between parts is lost.
-Small parity sketches prove most pairs of drifted copies too far apart before their sets are fetched.
+Parity sketches prove most pairs of drifted copies, or of pages that only share a template, too far apart before
+their sets are fetched.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ BANDS, BAND_BINS = 64, 8
 BINS = BANDS * BAND_BINS
 #: Hubs per bucket when stars are drawn again; each further round takes so many times as many.
 HUBS = 8
-#: 64-bit words in a parity sketch.
+#: 64-bit words in a parity sketch; texts with more shingles than it has bits get a second one, as long as they need.
 SKETCH_WORDS = 8
 
 
@@ -66,13 +67,17 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix(total).view(np.int64)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, bits: int = SKETCH_WORDS * 64) -> np.ndarray:
     """Every shingle flips one bit; two sets differ in at least as many shingles as their sketches in bits."""
-    bits = SKETCH_WORDS * 64
     flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
+def long_sketch(shingles: np.ndarray) -> np.ndarray | None:
+    """A sketch of a bit or more per shingle, a power of two, so that halves laid over each other give the next shorter."""
+    return parity_sketch(shingles, 1 << (len(shingles) - 1).bit_length()) if len(shingles) > SKETCH_WORDS * 64 else None
+
+
 def _digest(shingles: np.ndarray) -> bytes | None:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
@@ -82,20 +87,21 @@ def _shingles(text: str | None, size: int) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame, size: int) -> DataFrame:
-    """Each row's set size, a digest of its set (null if empty), its bucket keys and its sketch."""
+    """Each row's set size, a digest of its set (null if empty), its bucket keys and its sketches."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 own = _shingles(text, size)
-                rows.append((len(own), _digest(own), *((band_keys(own), parity_sketch(own)) if len(own) else (None, None))))
+                rows.append((len(own), _digest(own), *((band_keys(own), parity_sketch(own), long_sketch(own)) if len(own) else (None,) * 3)))
             yield pd.DataFrame({"id": batch["id"], **{
                 name: pd.Series([row[k] for row in rows], dtype=kind)
                 for k, (name, kind) in enumerate((("n_shingles", "int64"), ("digest", object), ("keys", object),
-                                                  ("sketch", object)))}})
+                                                  ("sketch", object), ("long_sketch", object)))}})
 
-    return documents.mapInPandas(sign, "id long, n_shingles long, digest binary, keys array<long>, sketch array<long>")
+    return documents.mapInPandas(sign, "id long, n_shingles long, digest binary, keys array<long>, sketch array<long>, "
+                                      "long_sketch array<long>")
 
 
 def _shingle_sets(documents: DataFrame, size: int) -> DataFrame:
@@ -156,7 +162,20 @@ def _may_link(percent: int) -> Column:
     """False only if the sketches of a node and a hub prove that they share less than ``percent`` of their union."""
     differing = reduce(add, (F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("hub_sketch")[k]))
                              for k in range(SKETCH_WORDS)))
-    return differing * (100 + percent) <= (F.col("n_shingles") + F.col("hub_n_shingles")) * (100 - percent)
+    most = (F.col("n_shingles") + F.col("hub_n_shingles")) * (100 - percent)
+    return (differing * (100 + percent) <= most) & F.coalesce(_long_difference() * (100 + percent) <= most, F.lit(True))
+
+
+def _long_difference() -> Column:
+    """In how many bits the long sketches of a node and a hub differ; null if one has none or is over twice as long."""
+    one, other = F.col("long_sketch"), F.col("hub_long_sketch")
+    xor = lambda x, y: x.bitwiseXOR(y)
+    half = lambda x: F.zip_with(F.slice(x, 1, (F.size(x) / 2).cast("int")),
+                                F.slice(x, (F.size(x) / 2).cast("int") + 1, (F.size(x) / 2).cast("int")), xor)
+    bits = lambda x, y: F.aggregate(F.zip_with(x, y, xor), F.lit(0), lambda total, word: total + F.bit_count(word))
+    return (F.when(one.isNull() | other.isNull(), None).when(F.size(one) == F.size(other), bits(one, other))
+            .when(F.size(one) == 2 * F.size(other), bits(half(one), other))
+            .when(2 * F.size(one) == F.size(other), bits(one, half(other))))
 
 
 def _parts(buckets: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -170,7 +189,7 @@ def _parts(buckets: DataFrame, sketches: DataFrame, sets: DataFrame, percent: in
              .select(*_pair("node", "hub.node")).distinct())
     parts = buckets.select("node").distinct().withColumn("part", F.col("node"))
     order = Window.partitionBy("bucket").orderBy(F.desc("met"), "node")
-    hub_columns = {"node": "hub", **{c: f"hub_{c}" for c in ("met", "part", "n_shingles", "sketch")}}
+    hub_columns = {"node": "hub", **{c: f"hub_{c}" for c in ("met", "part", "n_shingles", "sketch", "long_sketch")}}
     behind = (F.col("met") < F.col("hub_met")) | ((F.col("met") == F.col("hub_met")) & (F.col("node") > F.col("hub")))
     tried, done, hubs, largest = None, 0, HUBS, None
     while True:
@@ -208,14 +227,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_
     # Equal sets are one node from here on, named by their smallest id, however many documents have them.
     nodes = materialise(signed.where("digest is not null and id is not null").groupBy("digest")
                         .agg(F.min("id").alias("node"),
-                             *(F.first(c).alias(c) for c in ("keys", "n_shingles", "sketch"))), "nodes")
+                             *(F.first(c).alias(c) for c in ("keys", "n_shingles", "sketch", "long_sketch"))), "nodes")
     buckets = materialise(_shared_buckets(nodes), "buckets")
     met = buckets.groupBy("node").agg(F.sum("others").alias("met"))
     texts = rows.join(met.select(F.col("node").alias("id")), "id", "left_semi")
     sets = materialise(_shingle_sets(texts, size).join(nodes.select("digest", "node"), "digest")
                        .dropDuplicates(["digest"]), "shingle-sets")
     parts = _parts(materialise(buckets.join(met, "node").drop("others"), "buckets"),
-                   nodes.select("node", "n_shingles", "sketch"), sets, percent)
+                   nodes.select("node", "n_shingles", "sketch", "long_sketch"), sets, percent)
 
     smallest = parts.groupBy("part").agg(F.min("node").alias("component_id"))
     component = materialise(nodes.select("digest", "node").join(parts.join(smallest, "part"), "node", "left")

@@ -6,9 +6,11 @@ import re
 import numpy as np
 import pytest
 
-from ledgerlens.llm.near_duplicates import _shared_buckets, near_duplicates, parity_sketch
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import near_duplicates as module
+from ledgerlens.llm.near_duplicates import _shared_buckets, long_sketch, near_duplicates, parity_sketch
+
 
 def brute_force(rows, size, percent=80):
     """Component per row by comparing every two sets."""
@@ -93,6 +95,33 @@ def test_sketches_differ_no_more_than_the_sets():
         assert sum(int(x).bit_count() for x in flipped.view(np.uint64)) <= len(np.setxor1d(one, other))
 
 
+def test_halves_of_a_long_sketch_make_the_next_shorter():
+    """So texts whose sketches differ in length can be compared."""
+    hashes = np.random.default_rng(8).integers(0, 1 << 63, 1500, dtype=np.uint64)
+    sketch = long_sketch(hashes)
+    assert len(sketch) == 2048 // 64 and long_sketch(hashes[:512]) is None
+    assert (sketch[:16] ^ sketch[16:] == parity_sketch(hashes, 1024)).all()
+
+
+def test_pages_with_one_template(spark, monkeypatch):
+    """Made-up long pages that share seven tenths: few of their pairs are compared in full, and the real copies are found."""
+    pick = random.Random(21)
+    template = [f"t{i}" for i in range(2050)]
+    pages = [template + [f"p{page}x{i}" for i in range(pick.randint(400, 500))] for page in range(60)]
+    pages += [page[:-30] for page in pages[:5]]
+    rows = [(i, " ".join(page)) for i, page in enumerate(pages)]
+    compared, confirmed = [], module._confirmed
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(module, "_confirmed", counting)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows, 2)
+    assert sum(compared) < 2 * len(pages), compared
+
+
 def test_large_bucket_stays_spread(spark):
     """A bucket that every text is in gets its size without one task taking all of it."""
     nodes = spark.range(2000).selectExpr("id as node", "array(7L, -id - 1) as keys")
