@@ -133,3 +133,12 @@ def test_planted_tables_hold_what_the_ledger_says(spark, small_dir):
     assert sales.where("transaction_date = '2026-02-30'").count() >= ledger["bad_date"] > 0
     assert sales.where("merchant_id = 'M9999999' or campaign_id = 'CMP999999'").count() >= ledger["orphan_fk"] > 0
     assert sales.where("transaction_amount < 0").count() >= ledger["negative_amount"] > 0
+
+
+def test_written_sales_with_a_city_skip_the_customers(spark, small_dir):
+    """From the written first copies only rows without a city are joined, and the clean rows stay the same."""
+    lazy, layer = CleanLayer.from_path(spark, small_dir), CleanLayer.from_path(spark, small_dir).persist_tagged()
+    with_city, joined = layer.transactions._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
+    assert "isnotnull(city" in with_city and "isnull(city" in joined
+    assert "_row" not in layer.judged_transactions.columns
+    assert layer.transactions.exceptAll(lazy.transactions).isEmpty() and lazy.transactions.exceptAll(layer.transactions).isEmpty()
