@@ -17,6 +17,7 @@ from ledgerlens.functions.numeric import rounded_ratio
 from ledgerlens.operators import cleaning
 from ledgerlens.sources.raw import ROW_ID
 from ledgerlens.sources.schemas import CLEAN_INTERACTION_COLUMNS, RAW_INTERACTIONS
+from ledgerlens.sources.storage import write_table
 from ledgerlens.streaming.transactions import StreamPaths, _write_batch, against_earlier, raw_stream
 
 COUNTS = dict(zip(cleaning.FUNNEL, ("impressions", "clicks", "engaged", "redeemed"), strict=True))
@@ -31,8 +32,10 @@ class FunnelCounter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         kept = (*CLEAN_INTERACTION_COLUMNS, "ingested_at", ROW_ID)
         first = cleaning.first_interaction_copies(batch).select(*kept)
-        marked = against_earlier(self.spark, self.paths.firsts, first, kept, "interaction_id",
-                                 cleaning.interaction_order(first), batch_id).persist()
+        # Written, not cached: a cached block would hold all rows of a scan unpacked.
+        write_table(against_earlier(self.spark, self.paths.firsts, first, kept, "interaction_id",
+                                    cleaning.interaction_order(first), batch_id), self.paths.judged)
+        marked = self.spark.read.parquet(self.paths.judged)
         fresh = marked.where("is_first")
         signed = (fresh.select(*kept, F.lit(1).alias("sign"))
                   .union(fresh.where("earlier is not null").select("earlier.*", F.lit(-1))))
@@ -44,7 +47,6 @@ class FunnelCounter:
         _write_batch(fresh.select(*kept), self.paths.firsts, batch_id)
         parts = self.spark.read.parquet(self.paths.funnel_parts).where(F.col("batch_id") <= batch_id)
         funnel_table(parts).write.mode("overwrite").parquet(self.paths.campaign_funnel)
-        marked.unpersist()
 
 
 def funnel_table(parts: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from ledgerlens.functions.vocab import WINDOW_END, WINDOW_START
 from ledgerlens.operators import cleaning
 from ledgerlens.sources.raw import ROW_ID
 from ledgerlens.sources.schemas import RAW_TRANSACTIONS
-from ledgerlens.sources.storage import materialise
+from ledgerlens.sources.storage import materialise, write_table
 
 #: What is kept of every first copy, to set later batches against it.
 FIRST_COLUMNS = ("transaction_id", "ingested_at", "transaction_amount", "transaction_date", "_date", cleaning.REASON, ROW_ID)
@@ -103,16 +103,15 @@ class TransactionCleaner:
         self.start, self.end, self.monthly = start, end, monthly
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._process(batch, batch_id)
-        finally:
-            batch.unpersist()
+        """Clean one batch.
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        Its judged first copies are written, not cached: a cached block holds all rows of a scan unpacked, and every
+        output would read it whole. The table is replaced with each batch, so it never holds more than one.
+        """
         tagged = cleaning.tag_transactions(batch, self.merchants, self.campaigns, self.start, self.end)
-        marked = against_earlier(self.spark, self.paths.firsts, tagged, FIRST_COLUMNS, "transaction_id",
-                                 cleaning.transaction_order(tagged), batch_id).persist()
+        write_table(against_earlier(self.spark, self.paths.firsts, tagged, FIRST_COLUMNS, "transaction_id",
+                                    cleaning.transaction_order(tagged), batch_id), self.paths.judged)
+        marked = self.spark.read.parquet(self.paths.judged)
         fresh = marked.where("is_first")
         displaced = fresh.where("earlier is not null").select("earlier.*")
         accepted = fresh.where(F.col(cleaning.REASON).isNull()).drop("earlier", "is_first")
@@ -123,14 +122,13 @@ class TransactionCleaner:
                                reason.alias("reason"), ROW_ID, F.lit(is_displaced).alias(DISPLACED))
 
         duplicate = F.lit("duplicate_id")
-        _write_batch(cleaning.finish_transactions(accepted, self.customers, (ROW_ID,)), self.paths.clean, batch_id)
+        _write_batch(cleaning.finish_transactions(accepted, self.customers, (ROW_ID,), written=True), self.paths.clean, batch_id)
         _write_batch(rejected(copies, duplicate).unionByName(rejected(displaced, duplicate, True))
                      .unionByName(rejected(fresh.where(F.col(cleaning.REASON).isNotNull()), F.col(cleaning.REASON))),
                      self.paths.quarantine, batch_id)
         if self.monthly:
             self._update_months(accepted, displaced.where(F.col(cleaning.REASON).isNull()), batch_id)
         _write_batch(fresh.select(*FIRST_COLUMNS), self.paths.firsts, batch_id)
-        marked.unpersist()
 
     def _update_months(self, accepted: DataFrame, displaced: DataFrame, batch_id: int) -> None:
         """Add accepted rows to their months, take displaced ones off, and rewrite the month table in place."""

@@ -54,3 +54,17 @@ def test_interactions_in_any_order(spark, backwards, scratch):
                              max_files_per_trigger=1).awaitTermination()
     want = business.campaign_funnel(layer.interactions).collect()
     assert sorted(map(tuple, funnel.read_funnel(spark, scratch).collect())) == sorted(map(tuple, want))
+
+
+def test_batches_are_not_cached(spark, backwards, scratch, monkeypatch):
+    """A cached block would hold all rows of a scan unpacked, so neither stream caches anything."""
+    def persist(self, *level):
+        raise AssertionError("cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    layer = CleanLayer.from_path(spark, backwards)
+    transactions.run_transaction_stream(spark, backwards, f"{scratch}/sales", layer.customers, layer.raw.merchants,
+                                        layer.raw.campaigns).awaitTermination()
+    funnel.run_funnel_stream(spark, backwards, f"{scratch}/views", layer.raw.customers, layer.raw.campaigns).awaitTermination()
+    assert not transactions.read_stream_outputs(spark, f"{scratch}/sales")["clean"].isEmpty()
+    assert not funnel.read_funnel(spark, f"{scratch}/views").isEmpty()
