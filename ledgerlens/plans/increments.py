@@ -29,12 +29,20 @@ def _loaded(layer: CleanLayer, folder: str, deliveries: list[str]) -> DataFrame
     return layer.spark.read.option("basePath", folder).parquet(*[f"{folder}/delivery={d}" for d in deliveries])
 
 
+def not_loaded(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose transaction id is not among the ``known`` ones.
+
+    Known ids grow with every delivery, so they are merged and never broadcast: that would send them all through the driver.
+    """
+    return rows.join(known.select("transaction_id").hint("merge"), "transaction_id", "left_anti")
+
+
 def load_delivery(layer: CleanLayer, folder: str, delivery: str, earlier: list[str]) -> None:
     """Load one delivery of the layer's raw transactions after the ``earlier`` ones."""
     landed = layer.raw.transactions.where(landing_month() == delivery)
     tagged = cleaning.tag_transactions(landed, layer.raw.merchants, layer.raw.campaigns, layer.start, layer.end)
     known = _loaded(layer, folder, earlier)
-    new = tagged if known is None else tagged.join(known.select("transaction_id"), "transaction_id", "left_anti")
+    new = tagged if known is None else not_loaded(tagged, known)
     clean = cleaning.finish_transactions(new, layer.raw.customers, keep=(cleaning.REASON,))
     clean.write.mode("overwrite").parquet(f"{folder}/delivery={delivery}")
 

@@ -32,3 +32,11 @@ def test_a_delivery_loaded_again_changes_nothing(spark, small_dir, scratch):
     after = increments.clean_transactions_after(layer, scratch, deliveries[:2])
     assert after.count() == after.select("transaction_id").distinct().count()
     assert after.join(layer.transactions, "transaction_id", "left_anti").where(F.col("city").isNotNull()).isEmpty()
+
+
+def test_known_ids_are_never_broadcast(spark):
+    """They grow with every delivery, and a broadcast table passes through the driver."""
+    rows = spark.range(9).select(F.col("id").cast("string").alias("transaction_id"))
+    new = increments.not_loaded(rows, rows.where("id > 3"))
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r[0] for r in new.collect()) == ["0", "1", "2", "3"]
