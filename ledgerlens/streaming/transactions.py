@@ -65,15 +65,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
-    """What the batches before this one wrote to ``path``."""
+def _before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame | None:
+    """What the batches before this one wrote to ``path``; None if nothing was ever written there."""
     schema = StructType([*schema.fields, StructField("batch_id", IntegerType())])
     try:
         return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema).drop("batch_id")
+        return None
 
 
 def against_earlier(spark: SparkSession, path: str, firsts: DataFrame, kept: tuple[str, ...], key: str,
@@ -83,7 +83,11 @@ def against_earlier(spark: SparkSession, path: str, firsts: DataFrame, kept: tup
     ``path`` holds the ``kept`` columns of earlier batches' first copies. ``earlier`` is the earlier first copy of
     the same key, null if there is none; a row is first if there is none or if it comes before that one in ``order``.
     """
-    history = _before(spark, path, firsts.select(*kept).schema, batch_id).join(firsts.select(key), key, "left_semi")
+    history = _before(spark, path, firsts.select(*kept).schema, batch_id)
+    if history is None:  # all rows are first, so none has to move to be compared
+        nothing = F.lit(None).cast(firsts.select(*kept).schema)
+        return firsts.withColumns({"earlier": nothing, "is_first": F.lit(True)})
+    history = history.join(firsts.select(key), key, "left_semi")
     earlier = (cleaning.first_per_key(history, key, order)
                .select(key, F.struct(*kept).alias("earlier"), F.struct(*order).alias("_earlier_order")))
     is_first = F.col("earlier").isNull() | (F.struct(*order) < F.col("_earlier_order"))

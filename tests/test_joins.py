@@ -3,7 +3,8 @@
 from collections import Counter
 
 from ledgerlens.llm.repeated_passages import _stretches
-from ledgerlens.operators.joins import repeated
+from ledgerlens.operators import cleaning
+from ledgerlens.operators.joins import may_repeat, repeated
 from pyspark.sql import functions as F
 
 
@@ -24,3 +25,26 @@ def test_common_passage_stays_spread(spark):
                                  "document long, first long, copies long, bytes binary").repartition(4)
     found = _stretches(cuts, len(passage)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in found) == 400 and max(r["count"] for r in found) < 200
+
+
+def test_marks_miss_no_repeated_key(spark, monkeypatch):
+    """Every key that occurs again is marked, null too; few marks only mean that more rows are looked at."""
+    keys = [None, None, *(f"k{i}" for i in range(3000)), *(f"k{i}" for i in range(0, 3000, 100))]
+    rows = spark.createDataFrame([(k,) for k in keys], "key string").repartition(4)
+    times = Counter(keys)
+    for words, most in ((1 << 18, 70), (4, len(keys))):
+        monkeypatch.setattr("ledgerlens.operators.joins.MARK_WORDS", words)
+        got = may_repeat(rows, ["key"], "again").collect()
+        assert Counter(r["key"] for r in got) == times
+        assert all(r["again"] for r in got if times[r["key"]] > 1) and sum(r["again"] for r in got) <= most
+
+
+def test_rows_alone_with_their_id_stay_in_place(spark):
+    """Of copies the first one delivered stays; rows without copies aren't sent to another task."""
+    rows = spark.range(0, 2000, 1, 4).select(
+        F.when(F.col("id") % 100 == 7, "t7").otherwise(F.concat(F.lit("t"), "id")).alias("transaction_id"),
+        (-F.col("id")).alias("ingested_at"), F.lit(1).alias("transaction_amount"), F.spark_partition_id().alias("part"))
+    got = cleaning.first_transaction_copies(rows).withColumn("now", F.spark_partition_id()).collect()
+    assert len(got) == len({r["transaction_id"] for r in got}) == 1981
+    assert [r["ingested_at"] for r in got if r["transaction_id"] == "t7"] == [-1907]
+    assert all(r["now"] == r["part"] for r in got if r["transaction_id"] != "t7")

@@ -68,3 +68,11 @@ def test_batches_are_not_cached(spark, backwards, scratch, monkeypatch):
     funnel.run_funnel_stream(spark, backwards, f"{scratch}/views", layer.raw.customers, layer.raw.campaigns).awaitTermination()
     assert not transactions.read_stream_outputs(spark, f"{scratch}/sales")["clean"].isEmpty()
     assert not funnel.read_funnel(spark, f"{scratch}/views").isEmpty()
+
+
+def test_first_batch_is_not_moved_to_be_compared(spark, scratch):
+    """Without earlier batches every first copy is first, and stays where it is."""
+    firsts = spark.range(0, 100, 1, 4).select("id", F.lit(1).alias("at"), F.spark_partition_id().alias("part"))
+    got = transactions.against_earlier(spark, f"{scratch}/none", firsts, ("id", "at"), "id", [F.col("at")], 0)
+    rows = got.withColumn("now", F.spark_partition_id()).collect()
+    assert len(rows) == 100 and all(r["is_first"] and r["earlier"] is None and r["now"] == r["part"] for r in rows)
