@@ -91,3 +91,14 @@ def test_rows_at_ranks_of_many_series(spark):
     for series in got:
         ordered = sorted(row[1:] for row in rows if row[0] == series)
         assert got[series] == [ordered[r - 1] for r in ranks]
+
+
+def test_ranks_are_found_in_few_passes(spark, monkeypatch):
+    """A turn leaves so few rows around a rank that the search ends soon, however long the series is."""
+    passes, broadcast = [], F.broadcast
+    monkeypatch.setattr("ledgerlens.operators.selection.F.broadcast", lambda table: passes.append(1) or broadcast(table))
+    n = 200_000
+    rows = spark.range(n).select(F.lit("all").alias("series"), F.pmod(F.col("id") * 7919, F.lit(n)).alias("value"), "id")
+    ranks = [1, n // 4, n // 2, n]
+    assert [r[0] for r in rows_at_ranks(rows, {"all": ranks}, {"all": n}, budget=4000)["all"]] == [r - 1 for r in ranks]
+    assert len(passes) <= 5
