@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +32,11 @@ def raw_nulls(raw: dict[str, DataFrame]) -> DataFrame:
     return rep.select(F.col("dataset").alias("table_name"), "column", F.col("count").alias("nulls"))
 
 
-def control_totals(table: DataFrame, name: str, exempt: tuple[str, ...] = ()) -> DataFrame:
-    """What must stay the same when a table moves: table_name, column, row_count, nulls, characters, total.
+def control_totals(table: DataFrame, exempt: tuple[str, ...] = ()) -> Column:
+    """What must stay the same when a table moves, per column: column, row_count, nulls, characters, total.
 
     ``characters`` is the summed length of a text column and ``total`` the sum of a numeric one; nulls add nothing,
-    and other types have neither. One pass over the table serves all columns.
+    and other types have neither. It is one aggregate, so one pass over the table serves all columns.
     """
     rows = []
     for field in table.schema:
@@ -48,7 +48,7 @@ def control_totals(table: DataFrame, name: str, exempt: tuple[str, ...] = ()) ->
             F.lit(field.name).alias("column"), F.count(F.lit(1)).alias("row_count"), F.count_if(column.isNull()).alias("nulls"),
             (summed(F.char_length(column)) if isinstance(kind, T.StringType) else F.lit(None)).cast("bigint").alias("characters"),
             (summed(column) if isinstance(kind, T.NumericType) else F.lit(None)).cast("double").alias("total")))
-    return table.agg(F.array(*rows).alias("_columns")).select(F.lit(name).alias("table_name"), F.inline("_columns"))
+    return F.array(*rows)
 
 
 def rare_categories(merchants: DataFrame, n: int = 8) -> DataFrame:

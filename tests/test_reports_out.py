@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.narrative import describe, narrative
 from ledgerlens.plans import jobs, pipeline
 from ledgerlens.plans.layer import CleanLayer
+from ledgerlens.sources import storage
 from ledgerlens.sources.storage import export_csv
 
 
@@ -88,3 +89,12 @@ def test_no_segments_no_segment_table(spark, small_dir, scratch):
     L.adopt({"transactions": L.transactions.limit(0)}).persist_tables()
     written = {r["mart_name"]: r["row_count"] for r in pipeline.publish_marts(L, scratch).collect()}
     assert len(written) == 10 and "mart_rfm_summary" not in written and written["mart_fact_transactions"] == 0
+
+
+def test_exported_tables_are_read_back_once(spark, small_dir, monkeypatch):
+    """The check of a table and its control totals share one pass over the CSV files."""
+    checks, fingerprint = [], storage._fingerprint
+    monkeypatch.setattr(storage, "_fingerprint", lambda df, *figures: checks.append(len(figures)) or fingerprint(df, *figures))
+    totals = jobs.export_csv_reports(spark, small_dir)
+    assert sorted(checks) == [0] * 11 + [1] * 11
+    assert ".csv" not in (plan := totals._jdf.queryExecution().executedPlan().toString()) and "FileScan" not in plan
