@@ -3,7 +3,7 @@
 from collections import Counter
 
 from ledgerlens.llm.repeated_passages import _stretches
-from ledgerlens.operators import cleaning
+from ledgerlens.operators import cleaning, quality
 from ledgerlens.operators.joins import may_repeat, repeated
 from pyspark.sql import functions as F
 
@@ -48,3 +48,12 @@ def test_rows_alone_with_their_id_stay_in_place(spark):
     assert len(got) == len({r["transaction_id"] for r in got}) == 1981
     assert [r["ingested_at"] for r in got if r["transaction_id"] == "t7"] == [-1907]
     assert all(r["now"] == r["part"] for r in got if r["transaction_id"] != "t7")
+
+
+def test_audit_moves_no_row_without_a_copy(spark):
+    """Copies of ids and of whole rows are counted right, and only rows that may have copies are grouped."""
+    rows = spark.createDataFrame([(None, 3, 1), (None, 3, 1), ("a", 2, None), ("a", 2, 5), ("b", 1, 1), ("c", 4, 1)],
+                                 "transaction_id string, ingested_at int, amount int")
+    ids, whole = quality.duplicate_ids(rows), quality.duplicate_rows(rows)
+    assert [(r["count"], r["example"]) for r in ids.collect()] == [(2, "a")] and [r["count"] for r in whole.collect()] == [1]
+    assert all("BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString() for df in (ids, whole))
