@@ -119,7 +119,7 @@ class TransactionCleaner:
         fresh = marked.where("is_first")
         displaced = fresh.where("earlier is not null").select("earlier.*")
         accepted = fresh.where(F.col(cleaning.REASON).isNull()).drop("earlier", "is_first")
-        copies = batch.join(fresh.select(ROW_ID), ROW_ID, "left_anti")
+        copies = [cleaning.later_copies(batch, marked), marked.where(~F.col("is_first"))]
 
         def rejected(rows: DataFrame, reason: Column, is_displaced: bool = False) -> DataFrame:
             return rows.select("transaction_id", "ingested_at", F.col("transaction_date").alias("raw_date"),
@@ -127,7 +127,8 @@ class TransactionCleaner:
 
         duplicate = F.lit("duplicate_id")
         _write_batch(cleaning.finish_transactions(accepted, self.customers, (ROW_ID,), written=True), self.paths.clean, batch_id)
-        _write_batch(rejected(copies, duplicate).unionByName(rejected(displaced, duplicate, True))
+        _write_batch(rejected(copies[0], duplicate).unionByName(rejected(copies[1], duplicate))
+                     .unionByName(rejected(displaced, duplicate, True))
                      .unionByName(rejected(fresh.where(F.col(cleaning.REASON).isNotNull()), F.col(cleaning.REASON))),
                      self.paths.quarantine, batch_id)
         if self.monthly:

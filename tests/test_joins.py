@@ -57,3 +57,15 @@ def test_audit_moves_no_row_without_a_copy(spark):
     ids, whole = quality.duplicate_ids(rows), quality.duplicate_rows(rows)
     assert [(r["count"], r["example"]) for r in ids.collect()] == [(2, "a")] and [r["count"] for r in whole.collect()] == [1]
     assert all("BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString() for df in (ids, whole))
+
+
+def test_only_ids_that_repeat_are_searched_for_copies(spark):
+    """A copy is found by its place; a row alone with its id isn't compared, so its place may be unknown."""
+    place = lambda at: F.struct(F.lit("f").alias("file"), at.alias("pos"))
+    sales = spark.range(1000).select(F.concat(F.lit("t"), F.when(F.col("id") == 999, 5).otherwise(F.col("id"))).alias("transaction_id"),
+                                     F.col("id").alias("ingested_at"), F.lit("2026-01-01").alias("transaction_date"),
+                                     place(F.col("id")).alias("_row"))
+    again = F.col("transaction_id") == "t5"
+    firsts = sales.where("ingested_at < 999").withColumns({
+        "_may_repeat": again, "reject_reason": F.lit(None).cast("string"), "_row": place(F.when(again, F.col("_row.pos")))})
+    assert [r["ingested_at"] for r in cleaning.quarantine_transactions(sales, firsts).collect()] == [999]
