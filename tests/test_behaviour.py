@@ -317,3 +317,18 @@ def test_exact_half_rounds_away_from_zero(spark):
     df = spark.createDataFrame([(1, 160), (-1, 160), (1, 8), (2, 3)], "a long, b long")
     got = [r[0] for r in df.select(rounded_ratio("a", "b", 4)).collect()]
     assert got == [0.0063, -0.0063, 0.125, 0.6667]
+
+
+def test_favourite_categories_need_no_sorting(spark):
+    """Ties go to the first name, recent purchases count first, a missing category is one too, and nothing is sorted."""
+    day = dt.date(2026, 7, 1)
+    shops = spark.createDataFrame([("a", "Travel"), ("b", "Fuel"), ("c", None)], "merchant_id string, category string")
+    sales = spark.createDataFrame(
+        [(1, "a", day), (1, "b", day), (2, "a", day), *[(2, "b", dt.date(2025, 9, n)) for n in (1, 2, 3)],
+         (3, "a", dt.date(2025, 9, 1)), (3, "a", dt.date(2025, 9, 2)), (3, "b", dt.date(2025, 9, 1)), (4, "c", day), (4, "b", day)],
+        "customer_id int, merchant_id string, transaction_date date")
+    chosen = recommend.favourite_categories(sales, shops)
+    assert sorted(tuple(r) for r in chosen.collect()) == [
+        (1, "Fuel", "recent_activity", 1, 2, 2), (2, "Travel", "recent_activity", 1, 1, 1),
+        (3, "Travel", "overall_history", 2, 3, 0), (4, None, "recent_activity", 1, 2, 2)]
+    assert "SortAggregate" not in chosen._jdf.queryExecution().executedPlan().toString()

@@ -69,3 +69,17 @@ def test_only_ids_that_repeat_are_searched_for_copies(spark):
     firsts = sales.where("ingested_at < 999").withColumns({
         "_may_repeat": again, "reject_reason": F.lit(None).cast("string"), "_row": place(F.when(again, F.col("_row.pos")))})
     assert [r["ingested_at"] for r in cleaning.quarantine_transactions(sales, firsts).collect()] == [999]
+
+
+def test_the_audit_counts_ids_once(spark):
+    """Copied ids and copied rows are found with one count of the ids, whose result is used twice."""
+    rows = spark.range(100).select(F.concat(F.lit("t"), F.col("id") % 90).alias("transaction_id"), F.lit(1).alias("ingested_at"),
+                                   (F.col("id") % 45).alias("amount"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        both = quality.duplicate_ids(rows).unionByName(quality.duplicate_rows(rows))
+        plan = both._jdf.queryExecution().executedPlan().toString()
+        assert {r["issue"]: r["count"] for r in both.collect()} == {"duplicate_id": 10, "duplicate_row": 10}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "ReusedExchange" in plan

@@ -102,3 +102,14 @@ def test_ranks_are_found_in_few_passes(spark, monkeypatch):
     ranks = [1, n // 4, n // 2, n]
     assert [r[0] for r in rows_at_ranks(rows, {"all": ranks}, {"all": n}, budget=4000)["all"]] == [r - 1 for r in ranks]
     assert len(passes) <= 5
+
+
+def test_ranks_side_by_side_are_counted_together(spark, monkeypatch):
+    """The two ranks that a quantile lies between have the same edges, so each row is compared with those once."""
+    compared, broadcast = [], F.broadcast
+    monkeypatch.setattr("ledgerlens.operators.selection.F.broadcast",
+                        lambda table: ("edges" in table.columns and compared.append(table.count())) or broadcast(table))
+    n = 50_000
+    rows = spark.range(n).select(F.lit("all").alias("series"), F.pmod(F.col("id") * 7919, F.lit(n)).alias("value"), "id")
+    assert [r[0] for r in rows_at_ranks(rows, {"all": [20_001, 20_002]}, {"all": n}, budget=4000)["all"]] == [20_000, 20_001]
+    assert compared[0] == 1
